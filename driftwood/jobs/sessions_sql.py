@@ -168,3 +168,48 @@ SELECT rule, v::BIGINT AS violations, v = 0 AS passed FROM (
   UNION ALL SELECT 'item_type_allowed', count(*) FILTER (WHERE item_type NOT IN ('page', 'action')) FROM m
   UNION ALL SELECT 'uniques_not_above_hits', count(*) FILTER (WHERE unique_users > hits) FROM m)
 """
+
+_BATCH = f"SELECT * FROM ({CLEAN_SESSION_DOCS_SQL})"
+
+# The stored table after an upsert of the cleaned documents, without loaded_at.
+LOADED_SESSIONS_SQL = f"""
+SELECT session_id, start_time, user_id, end_time, session_duration_minutes, pages_visited, device, actions
+FROM stored_sessions s
+WHERE NOT EXISTS (SELECT 1 FROM ({_BATCH}) b WHERE b.session_id = s.session_id AND b.start_time = s.start_time)
+UNION ALL
+{_BATCH}
+"""
+
+SESSION_LOAD_COUNTS_SQL = f"""
+WITH a AS ({ANNOTATED_DOCS_SQL}), b AS ({_BATCH}),
+     f AS (SELECT b.session_id, EXISTS (SELECT 1 FROM stored_sessions s
+                  WHERE s.session_id = b.session_id AND s.start_time = b.start_time) AS hit FROM b)
+SELECT (SELECT count(*) FROM a) AS docs_read,
+       (SELECT count(*) FROM a WHERE reason IS NULL) AS docs_valid,
+       (SELECT count(DISTINCT sid) FROM a WHERE reason IS NULL) AS sessions_kept,
+       (SELECT count(*) FROM f WHERE NOT hit) AS rows_inserted,
+       (SELECT count(*) FROM f WHERE hit) AS rows_updated,
+       (SELECT count(*) FROM stored_sessions s WHERE NOT EXISTS (
+          SELECT 1 FROM b WHERE b.session_id = s.session_id AND b.start_time = s.start_time)) AS rows_untouched
+"""
+
+SESSIONS_BY_START_DATE_SQL = f"""
+SELECT (start_time AT TIME ZONE 'UTC')::DATE AS start_date, count(*) AS rows
+FROM ({LOADED_SESSIONS_SQL}) GROUP BY 1
+"""
+
+SESSION_WAREHOUSE_RUN_SQL = _activity(LOADED_SESSIONS_SQL)
+REFRESH_ACTIVITY_FOR_BATCH_DATES_SQL = SESSION_WAREHOUSE_RUN_SQL
+RESUME_SESSION_LOAD_SQL = LOADED_SESSIONS_SQL
+
+# Streaming load: one version per (session_id, start_time) instead of per session_id.
+_KEYED_BATCH = CLEAN_SESSION_DOCS_SQL.replace("PARTITION BY sid ORDER BY", "PARTITION BY sid, st ORDER BY")
+STREAM_SESSION_UPSERT_SQL = f"""
+SELECT session_id, start_time, user_id, end_time, session_duration_minutes, pages_visited, device, actions
+FROM stored_sessions s
+WHERE NOT EXISTS (SELECT 1 FROM ({_KEYED_BATCH}) b WHERE b.session_id = s.session_id AND b.start_time = s.start_time)
+UNION ALL
+SELECT * FROM ({_KEYED_BATCH})
+"""
+STREAM_USER_ACTIVITY_DAILY_SQL = _activity(STREAM_SESSION_UPSERT_SQL)
+STREAM_PAGE_ACTION_POPULARITY_SQL = _popularity(STREAM_SESSION_UPSERT_SQL)

@@ -184,7 +184,8 @@ def stored_to_documents(stored: DataFrame) -> DataFrame:
     is_object = F.coalesce(F.try_parse_json(F.col("device")).isNotNull()
                            & F.expr("schema_of_variant(try_parse_json(device))").startswith("OBJECT"),
                            F.lit(False))
-    device = F.when(is_object, F.try_parse_json(F.col("device"))).otherwise(F.to_variant_object(F.col("device")))
+    as_string = F.variant_get(F.parse_json(F.to_json(F.array(F.col("device")))), "$[0]", "variant")
+    device = F.when(is_object, F.try_parse_json(F.col("device"))).otherwise(as_string)
     doc = F.struct(
         F.col("session_id"),
         F.col("user_id"),

@@ -36,13 +36,14 @@ def write_partitioned(
     """Write ``df`` partitioned by ``partition_by``.
 
     With ``only_touched`` the overwrite is dynamic: partitions that ``df``
-    holds rows for are replaced, all others keep their files. Rows are
-    sorted by partition value within each task instead of shuffled by it,
-    so a date holding a third of all rows is still written by many tasks.
+    holds rows for are replaced, all others keep their files. A rebalance
+    shuffle on the partition columns groups each value's rows into few
+    files; adaptive execution splits a value holding a third of all rows
+    over many tasks and merges small ones.
     """
     mode = "dynamic" if only_touched else "static"
     (
-        df.sortWithinPartitions(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy(*partition_by)

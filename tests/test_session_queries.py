@@ -30,3 +30,29 @@ def con(sf001):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, sf001, con, name):
     assert_same(getattr(jobs, name)(spark, sf001), con, CASES[name])
+
+
+LOAD_CASES = {
+    "session_load_counts": sql.SESSION_LOAD_COUNTS_SQL,
+    "sessions_by_start_date": sql.SESSIONS_BY_START_DATE_SQL,
+    "session_warehouse_run": sql.SESSION_WAREHOUSE_RUN_SQL,
+    "refresh_activity_for_batch_dates": sql.REFRESH_ACTIVITY_FOR_BATCH_DATES_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(LOAD_CASES))
+def test_load_matches_reference_sql(spark, sf001, con, name):
+    assert_same(getattr(jobs, name)(spark, sf001), con, LOAD_CASES[name])
+
+
+def test_replicate_sessions_stamps_touched_rows_only(spark, sf001, con):
+    loaded = jobs.replicate_sessions(spark, sf001)
+    assert_same(loaded.drop("loaded_at"), con, sql.LOADED_SESSIONS_SQL)
+    stored = spark.read.parquet(f"{sf001}/stored_sessions.parquet")
+    stamps = loaded.select("loaded_at").distinct().count()
+    untouched = loaded.join(stored.select("session_id", "start_time", "loaded_at"),
+                            ["session_id", "start_time", "loaded_at"], "left_semi").count()
+    counts = jobs.session_load_counts(spark, sf001).first()
+    assert untouched == counts["rows_untouched"]
+    assert loaded.count() == counts["rows_untouched"] + counts["sessions_kept"]
+    assert stamps >= 1
