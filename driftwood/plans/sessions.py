@@ -87,7 +87,7 @@ def _version_order() -> list[Column]:
     return [F.col("end_ts").desc(), F.col("doc_seq").asc()]
 
 
-def _to_session_row(df: DataFrame) -> DataFrame:
+def _to_session_row(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return df.select(
         F.col("clean_session_id").alias("session_id"),
         F.col("start_ts").alias("start_time"),
@@ -97,6 +97,7 @@ def _to_session_row(df: DataFrame) -> DataFrame:
         clean_array(F.col("pages_visited")).alias("pages_visited"),
         F.coalesce(F.col("device"), F.lit("{}")).alias("device"),
         clean_array(F.col("actions")).alias("actions"),
+        *extra,
     )
 
 
@@ -120,6 +121,17 @@ def clean_sessions_per_key(docs: DataFrame) -> DataFrame:
     return _to_session_row(latest)
 
 
+def versioned_sessions(docs: DataFrame) -> DataFrame:
+    """Per (session_id, start_time), the best valid version, with its version columns.
+
+    ``version_end`` and ``version_seq`` (end time and ``doc_seq`` of the
+    document) let a later merge compare it with a version applied earlier.
+    """
+    latest = latest_per_key(valid_documents(docs), ["clean_session_id", "start_ts"], _version_order())
+    return _to_session_row(latest.withColumn("version_end", F.col("end_ts"))
+                           .withColumn("version_seq", F.col("doc_seq")), extra=("version_end", "version_seq"))
+
+
 def superseded_documents(docs: DataFrame) -> DataFrame:
     """Valid documents that lost deduplication, with the winning document.
 
