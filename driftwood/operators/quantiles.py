@@ -45,9 +45,9 @@ def approx_quantiles(df: DataFrame, column: str, qs: Sequence[float], accuracy:
 def strictly_between(df: DataFrame, column: str, bounds: DataFrame, low: str, high: str) -> DataFrame:
     """Rows with ``low < column < high`` for the one-row ``bounds``.
 
-    The bounds enter as scalar subqueries: computed once, then compared
-    inside the scan's filter with no join and no shuffle of ``df``.
+    The two bounds are computed once (one small aggregation job) and enter
+    the filter as literals, so ``df`` is filtered inside its scan stage with
+    no join and no shuffle. NULL bounds (no rows) keep nothing.
     """
-    lo = bounds.select(low).scalar()
-    hi = bounds.select(high).scalar()
-    return df.filter((F.col(column) > lo) & (F.col(column) < hi))
+    lo, hi = bounds.select(low, high).first()
+    return df.filter((F.col(column) > F.lit(lo)) & (F.col(column) < F.lit(hi)))

@@ -97,14 +97,15 @@ def extreme_days(daily: DataFrame, k: int = 5) -> DataFrame:
 def stage_counts(readings: DataFrame, formats: Sequence[str] = NOTED_DATE_FORMATS) -> DataFrame:
     """Rows left after each cleaning step: total, indoor, parsed, in band.
 
-    One pass over the log counts every stage; the band bounds come from a
-    scalar subquery over the parsed rows.
+    One pass over the log counts every stage, after one small aggregation
+    for the band bounds.
     """
     indoor = F.coalesce(F.col("out_in") == F.lit(INDOOR), F.lit(False))
     temp = parse_decimal_number(F.col("temp"))
     parsed = indoor & parse_with_formats(F.col("noted_date"), formats).isNotNull() & temp.isNotNull()
     band = temp_band(parsed_indoor(readings, formats))
-    inside = parsed & (temp > band.select("p5").scalar()) & (temp < band.select("p95").scalar())
+    p5, p95 = band.select("p5", "p95").first()
+    inside = parsed & (temp > F.lit(p5)) & (temp < F.lit(p95))
     return readings.agg(
         F.count(F.lit(1)).alias("rows_total"),
         F.count_if(indoor).alias("rows_indoor"),
@@ -119,7 +120,8 @@ def approx_band(readings: DataFrame, formats: Sequence[str] = NOTED_DATE_FORMATS
     parsed = parsed_indoor(readings, formats)
     q = approx_quantiles(parsed, "temp", BAND, accuracy).select(
         "n", F.col("q_0").alias("p5"), F.col("q_1").alias("p95"))
-    p5, p95 = q.select("p5").scalar(), q.select("p95").scalar()
+    lo, hi = q.select("p5", "p95").first()
+    p5, p95 = F.lit(lo).cast("double"), F.lit(hi).cast("double")
     return parsed.agg(
         F.count(F.lit(1)).alias("n"),
         p5.alias("p5"),
