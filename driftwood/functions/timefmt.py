@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 # ISO-8601 date-time: date, 'T' or one space, time, an optional fraction of
 # up to six digits and an optional 'Z' or +HH:MM / -HH:MM offset.
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
 
 
 def parse_iso_instant(c: Column) -> Column:
@@ -20,7 +19,10 @@ def parse_iso_instant(c: Column) -> Column:
     Impossible dates and times (February 30, hour 24, second 60) and any
     other text give NULL.
     """
-    zoned = F.when(c.rlike(_HAS_ZONE), c).otherwise(F.concat(c, F.lit("Z")))
+    # On text that matched ISO_INSTANT, a zone is present exactly when the
+    # text ends in Z or its sixth character from the end is a sign.
+    has_zone = c.endswith("Z") | F.substring(c, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, c).otherwise(F.concat(c, F.lit("Z")))
     return F.when(c.rlike(ISO_INSTANT), zoned.try_cast("timestamp"))
 
 

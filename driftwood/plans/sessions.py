@@ -69,8 +69,16 @@ def annotate_documents(docs: DataFrame) -> DataFrame:
 
 
 def valid_documents(docs: DataFrame) -> DataFrame:
-    """Valid documents: non-empty cleaned ids, both times parse, end after start."""
-    return annotate_documents(docs).filter(F.col("reject_reason").isNull())
+    """Valid documents: non-empty cleaned ids, both times parse, end after start.
+
+    The same rows as ``reject_reason IS NULL``, written so that each time is
+    parsed once in the filter: a NULL or blank time does not parse, and a
+    comparison with a NULL time is not true.
+    """
+    annotated = annotate_documents(docs).drop("reject_reason")
+    return annotated.filter(
+        (F.col("clean_session_id") != "") & (F.col("clean_user_id") != "") & (F.col("end_ts") > F.col("start_ts"))
+    )
 
 
 def rejected_documents(docs: DataFrame) -> DataFrame:
