@@ -96,3 +96,20 @@ def orders_by_status_after_updates(spark: SparkSession, tables_dir: str) -> Data
     table = replace_table(updated, f"{run}/shop_orders", orders.ORDER_SCHEMA)
     snapshot = export_snapshot(conform(table, orders.ORDER_SCHEMA), f"{run}/orders.csv")
     return publish_status_mart(snapshot, f"{run}/status_mart.csv")
+
+
+def export_snapshot_from_database(spark: SparkSession, url: str, table: str, path: str,
+                                  num_partitions: int = 8, properties: dict[str, str] | None = None) -> DataFrame:
+    """Snapshot a database orders table to one CSV object at ``path``.
+
+    The table is read over JDBC in ``num_partitions`` parallel range scans
+    on ``order_id`` (bounds come from one MIN/MAX query), only the snapshot
+    columns are selected, and the object is written in order_id order.
+    """
+    from driftwood.sources.jdbc import read_jdbc_table, read_key_bounds
+
+    runtime.configure(spark)
+    lo, hi = read_key_bounds(spark, url, table, "order_id", properties)
+    src = read_jdbc_table(spark, url, table, orders.ORDER_COLUMNS, "order_id", lo, hi, num_partitions,
+                          {**(properties or {}), "preferTimestampNTZ": "true"})
+    return export_snapshot(src, path)

@@ -46,3 +46,20 @@ def write_jdbc_table(df: DataFrame, url: str, table: str, properties: dict[str,
     for k, v in (properties or {}).items():
         writer = writer.option(k, v)
     writer.mode("overwrite").save()
+
+
+def read_key_bounds(spark: SparkSession, url: str, table: str, key: str,
+                    properties: dict[str, str] | None = None) -> tuple[int, int]:
+    """MIN and MAX of ``key`` for range-partitioned reads.
+
+    The aggregate is pushed down to the database, which quotes the column
+    in its own dialect, so only one row comes back.
+    """
+    from pyspark.sql import functions as F
+
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).option("pushDownAggregate", "true")
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    row = reader.load().agg(F.min(key), F.max(key)).first()
+    lo, hi = row[0], row[1]
+    return (int(lo) if lo is not None else 0, int(hi) if hi is not None else 0)
