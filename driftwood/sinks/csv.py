@@ -4,6 +4,10 @@ Fields are quoted only when they hold the delimiter, a double quote, CR or
 LF; quotes are doubled; spaces are kept; lines end in CRLF. Every column is
 written as text the caller has already formatted, so the file does not
 depend on Spark's number and time formatting.
+
+Spark's CSV writer turns a line feed inside a quoted field into the line
+separator; its reader turns it back, so multi-part output round-trips. A
+single object is encoded here instead and keeps field bytes exactly.
 """
 
 from __future__ import annotations
@@ -16,6 +20,21 @@ from pyspark.sql import functions as F
 # Stands for NULL on write and read; chosen so no real field equals it.
 _NULL_MARK = "\u0000NULL\u0000"
 
+WRITE_OPTIONS = {
+    "header": "true",
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "escapeQuotes": "true",
+    "quoteAll": "false",
+    "lineSep": "\r\n",
+    "emptyValue": "",
+    "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "encoding": "UTF-8",
+}
+
 READ_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -58,17 +77,22 @@ def write_csv(
 ) -> None:
     """Write ``df`` as CSV text at ``path``, replacing what was there.
 
-    Records are encoded by column expressions and written as text lines
-    ending in CRLF, so field contents are kept byte for byte (a newline
-    inside a quoted field stays a newline). With ``order_by`` the rows are
-    globally sorted; ``single_object`` then writes one part file in that
-    order: the sort runs distributed and only the final write is one task.
-    With no rows the object is empty text, without a header, unless
-    ``header_when_empty``. ``columns`` picks the written columns (default
-    all), so a sort key need not be written.
+    ``single_object`` writes one part file whose records are encoded by
+    column expressions and written as text lines ending in CRLF, so field
+    contents are kept byte for byte (a newline inside a quoted field stays
+    a newline); with ``order_by`` the rows are globally sorted, the sort
+    runs distributed and only the final write is one task. With no rows
+    that object is empty text, without a header, unless
+    ``header_when_empty``. Otherwise Spark's CSV writer writes one part per
+    task, each with its header, in the same dialect. ``columns`` picks the
+    written columns (default all), so a sort key need not be written.
     """
     spark = df.sparkSession
     columns = list(columns or df.columns)
+    if not single_object:
+        out = df.orderBy(*order_by) if order_by else df
+        as_text(out.select(*columns)).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+        return
     header = ",".join(c if not any(ch in c for ch in ',"\r\n') else '"' + c.replace('"', '""') + '"'
                       for c in columns)
     if df.isEmpty():
@@ -87,8 +111,7 @@ def write_csv(
         F.lit(header).alias("value"),
     )
     lines = head.unionByName(body).orderBy("_part", *sort_cols).select("value")
-    out = lines.coalesce(1) if single_object else lines
-    out.write.mode("overwrite").option("lineSep", "\r\n").text(path)
+    lines.coalesce(1).write.mode("overwrite").option("lineSep", "\r\n").text(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
