@@ -43,8 +43,12 @@ def orders_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_shop_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Violations of the orders table's constraints; a failed rule blocks the export."""
-    return audit.run_rules(_orders(spark, tables_dir), audit.shop_order_rules())
+    """Violations of the orders table's constraints; the snapshot is exported only when all pass."""
+    src = _orders(spark, tables_dir)
+    run = runtime.run_dir(spark, "audit_shop_orders")
+    report = runtime.cut_lineage(audit.run_rules(src, audit.shop_order_rules()), f"{run}/report")
+    audit.publish_if_passed(report, lambda: export_snapshot(src, f"{run}/orders.csv"))
+    return report
 
 
 def export_orders_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -96,14 +96,29 @@ def session_device_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_stored_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Violations of the stored session table's constraints, one row per rule."""
-    return audit.run_rules(_stored(spark, tables_dir), audit.stored_session_rules())
+    """Violations of the stored session table's constraints, one row per rule.
+
+    The table is copied to the warehouse only when every rule passes.
+    """
+    stored = _stored(spark, tables_dir)
+    report = runtime.cut_lineage(audit.run_rules(stored, audit.stored_session_rules()),
+                                 f"{runtime.run_dir(spark, 'audit_stored_sessions')}/report")
+    target = f"{runtime.run_dir(spark, 'audit_stored_sessions')}/stored_sessions"
+    audit.publish_if_passed(report, lambda: replace_table(stored, target))
+    return report
 
 
 def audit_popularity_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Violations of the popularity mart's constraints; a failed rule blocks its refresh."""
-    mart = marts.page_action_popularity(_stored(spark, tables_dir))
-    report = audit.run_rules(mart, audit.popularity_rules())
+    """Violations of the popularity mart's constraints; a failed rule blocks its refresh.
+
+    The mart is computed once into staging; it replaces the published mart
+    only when every rule passes.
+    """
+    run = runtime.run_dir(spark, "audit_popularity_mart")
+    mart = runtime.cut_lineage(marts.page_action_popularity(_stored(spark, tables_dir)), f"{run}/staged_mart")
+    report = runtime.cut_lineage(audit.run_rules(mart, audit.popularity_rules()), f"{run}/report")
+    audit.publish_if_passed(report, lambda: replace_table(mart, f"{run}/page_action_popularity_daily",
+                                                          marts.POPULARITY_SCHEMA))
     return report
 
 

@@ -81,6 +81,18 @@ def require_passed(report: DataFrame, what: str) -> None:
         raise ConstraintViolation(f"{what} breaks its constraints: {shown}")
 
 
+def publish_if_passed(report: DataFrame, publish) -> bool:
+    """Run ``publish()`` only when every rule of ``report`` passed; return whether it ran.
+
+    The report is a handful of rows, so it is collected once and the same
+    figures decide and are returned to the caller.
+    """
+    if all(r["passed"] for r in report.collect()):
+        publish()
+        return True
+    return False
+
+
 # Constraints of the stored session table.
 STORED_SESSION_NOT_NULL = [
     "session_id", "start_time", "user_id", "end_time", "session_duration_minutes",

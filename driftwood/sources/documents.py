@@ -6,7 +6,7 @@ import time
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def wait_for_rows(read: Callable[[], DataFrame], timeout_s: float = 300, poll_s: float = 10) -> int:
@@ -26,3 +26,17 @@ def wait_for_rows(read: Callable[[], DataFrame], timeout_s: float = 300, poll_s:
         if time.monotonic() + poll_s > deadline:
             raise TimeoutError(f"source still empty after {timeout_s:.0f} s")
         time.sleep(poll_s)
+
+
+def read_document_dump(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A collection dumped as JSON lines, read with a declared schema.
+
+    Missing fields read as NULL. A field declared as a string keeps a nested
+    object as its raw JSON text, so keys the schema does not name survive.
+    """
+    return spark.read.schema(schema).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX").json(path)
+
+
+def write_document_collection(docs: DataFrame, path: str) -> None:
+    """Replace the collection at ``path`` with ``docs`` as JSON lines; times keep microseconds."""
+    docs.write.mode("overwrite").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)

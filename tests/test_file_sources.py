@@ -49,3 +49,21 @@ def test_lines_and_csv_round_trip(spark, sf001, tmp_path):
     lines = read_lines(spark, path)
     files = [f for f in os.listdir(path) if f.startswith("part-")]
     assert lines.filter(F.col("value") == header).count() == len(files)
+
+
+def test_document_dump_round_trip(spark, sf001, tmp_path):
+    from driftwood.sources.documents import read_document_dump, write_document_collection
+    docs = spark.read.parquet(os.path.join(sf001, "session_docs.parquet"))
+    path = str(tmp_path / "session_docs.jsonl")
+    write_document_collection(docs, path)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
+    assert rows_of(read_document_dump(spark, path, schema)) == rows_of(docs)
+
+
+def test_device_object_kept_as_text(spark, tmp_path):
+    from driftwood.sources.documents import read_document_dump
+    # Made-up document dump with a nested device object holding an unknown key.
+    path = tmp_path / "docs.jsonl"
+    path.write_text('{"session_id": "s1", "device": {"type": "mobile", "extra": {"k": 1}}}\n{"session_id": "s2"}\n')
+    rows = read_document_dump(spark, str(path), "session_id string, device string").orderBy("session_id").collect()
+    assert '"extra"' in rows[0]["device"] and rows[1]["device"] is None
