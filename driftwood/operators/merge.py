@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.operators.dedup import latest_per_key
-from driftwood.sinks.tables import read_partitioned, write_partitioned
+from driftwood.sinks.tables import partition_values, read_partitioned, read_partitions, write_partitioned
 
 
 class VersionedTable:
@@ -50,7 +50,8 @@ class VersionedTable:
         batch.write.parquet(f"{staging}/batch")
         staged = self.spark.read.parquet(f"{staging}/batch")
         touched = staged.select(self.partition_col).distinct()
-        current = self.read().join(touched, self.partition_col, "left_semi")
+        values = partition_values(staged, self.partition_col)
+        current = read_partitions(self.spark, self.path, self.partition_col, values)
         candidates = current.unionByName(staged.select(*current.columns))
         best = latest_per_key(candidates, self.keys, self.version)
         best.write.parquet(f"{staging}/merged")

@@ -28,7 +28,14 @@ from pyspark.sql import functions as F
 
 from driftwood.operators.upsert import require_unique_keys, upsert
 from driftwood.plans import marts, sessions
-from driftwood.sinks.tables import conform, read_partitioned, replace_table, write_partitioned
+from driftwood.sinks.tables import (
+    conform,
+    partition_values,
+    read_partitioned,
+    read_partitions,
+    replace_table,
+    write_partitioned,
+)
 
 
 class EmptySourceError(RuntimeError):
@@ -72,9 +79,12 @@ class SessionWarehouse:
         return self.spark.read.parquet(f"{staging}/batch")
 
     def stage_merge(self, batch: DataFrame, clock: dt.datetime, staging: str) -> DataFrame:
-        """Merged rows of every date the batch touches, materialized under ``staging``."""
-        touched = batch.select("start_date").distinct()
-        current = self.table().join(touched, "start_date", "left_semi")
+        """Merged rows of every date the batch touches, materialized under ``staging``.
+
+        Only the touched date partitions of the table are read.
+        """
+        dates = partition_values(batch, "start_date")
+        current = read_partitions(self.spark, self.table_path, "start_date", dates)
         merged = upsert(
             current.select(*sessions.STORED_COLUMNS, "start_date"),
             batch,
@@ -123,11 +133,10 @@ class SessionWarehouse:
         their mart partitions are replaced; a user left without sessions on
         a touched date loses that row with the partition rewrite.
         """
-        dates = touched.select(F.col("start_date").alias("activity_date"))
-        rows = self.table().join(touched, "start_date", "left_semi")
+        dates = partition_values(touched, "start_date")
+        rows = read_partitions(self.spark, self.table_path, "start_date", dates)
         mart = conform(marts.user_activity(rows), marts.ACTIVITY_SCHEMA)
-        write_partitioned(mart.join(dates, "activity_date", "left_semi"), self.activity_path,
-                          ["activity_date"], only_touched=True)
+        write_partitioned(mart, self.activity_path, ["activity_date"], only_touched=True)
         return self.activity_mart()
 
     def build_popularity_mart(self) -> DataFrame:

@@ -58,3 +58,17 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
 def append_rows(df: DataFrame, path: str) -> None:
     """Append ``df`` to the Parquet table at ``path`` (a quarantine, a log)."""
     df.write.mode("append").parquet(path)
+
+
+def partition_values(df: DataFrame, column: str) -> list:
+    """The distinct values of a partition column in ``df`` (dates or buckets).
+
+    The set is bounded by the table's partition count, not by its rows, so
+    it is small enough to hand to the scan as a static partition filter.
+    """
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
+def read_partitions(spark: SparkSession, path: str, column: str, values: list) -> DataFrame:
+    """Only the partitions of the table at ``path`` whose ``column`` is in ``values``."""
+    return read_partitioned(spark, path).filter(F.col(column).isin(values))

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from driftwood.operators.merge import VersionedTable
 from driftwood.plans import marts, sessions
-from driftwood.sinks.tables import conform, read_partitioned, write_partitioned
+from driftwood.sinks.tables import conform, partition_values, read_partitioned, read_partitions, write_partitioned
 
 def _version() -> list:
     return [F.col("version_end").desc_nulls_last(), F.col("version_seq").asc_nulls_last()]
@@ -52,16 +52,15 @@ class StreamingSessionStore:
         """Merge one micro-batch of raw documents and refresh the marts of its dates."""
         versions = sessions.versioned_sessions(docs).withColumn("start_date", F.to_date("start_time"))
         touched = self.table.merge(versions, f"{self.root}/staging/{batch_id}")
-        rows = self.table.read().join(touched, "start_date", "left_semi").select(*sessions.SESSION_COLUMNS)
-        self._write_marts(rows, only_touched=True, dates=touched)
+        dates = partition_values(touched, "start_date")
+        if not dates:
+            return
+        rows = read_partitions(self.spark, self.table.path, "start_date", dates).select(*sessions.SESSION_COLUMNS)
+        self._write_marts(rows, only_touched=True)
 
-    def _write_marts(self, rows: DataFrame, only_touched: bool, dates: DataFrame | None = None) -> None:
+    def _write_marts(self, rows: DataFrame, only_touched: bool) -> None:
         activity = conform(marts.user_activity(rows), marts.ACTIVITY_SCHEMA)
         popularity = conform(marts.page_action_popularity(rows), marts.POPULARITY_SCHEMA)
-        if dates is not None:
-            keep = dates.select(F.col("start_date").alias("activity_date"))
-            activity = activity.join(keep, "activity_date", "left_semi")
-            popularity = popularity.join(keep, "activity_date", "left_semi")
         write_partitioned(activity, self.activity_path, ["activity_date"], only_touched=only_touched)
         write_partitioned(popularity, self.popularity_path, ["activity_date"], only_touched=only_touched)
 
