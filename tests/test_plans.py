@@ -62,8 +62,8 @@ def test_hot_session_holding_a_third_of_documents(spark, sf0001):
     n = docs.count()
     # Made-up hot session: copies of one valid document, one third of the input, with rising ends.
     base = sessions.valid_documents(docs).select(*docs.columns).orderBy("doc_seq").limit(1)
-    hot = (base.drop("doc_seq", "end_time", "doc_id").select("*", F.explode(F.sequence(F.lit(0), F.lit(n // 2 - 1)))
-                                                               .cast("long").alias("id"))
+    hot = (base.drop("doc_seq", "end_time", "doc_id").select("*", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                                                      F.lit(n // 2 - 1).cast("long"))).alias("id"))
            .withColumn("doc_seq", F.col("id") + F.lit(10_000_000))
            .withColumn("doc_id", F.concat(F.lit("hot"), F.col("id").cast("string")))
            .withColumn("end_time", F.date_format(F.expr("timestamp'2025-06-01 00:00:00' + make_interval(0,0,0,0,0,0,id)"),
