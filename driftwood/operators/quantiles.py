@@ -1,21 +1,66 @@
 """Global quantiles with linear interpolation, exact and approximate.
 
-The exact form first counts rows per distinct value (a distributed,
-partially aggregated group-by), then takes the weighted percentile of
-those (value, count) pairs. Only the distinct values meet in the final
-merge, so the cost is bounded by the value domain, not by the row count:
-right for measurements such as temperatures with one decimal. The
-approximate form uses Spark's streaming quantile sketch with a bounded
-rank error.
+Exact quantiles first count rows per distinct value (a distributed,
+partially aggregated group-by, so a value held by a third of all rows is
+one count). When the distinct values are few (checked, at most
+``SMALL_DOMAIN``) one weighted percentile merges them in a single task.
+Beyond that bound the ranks are found by a distributed prefix sum: the
+value counts are range-partitioned, each partition's total is summed, and
+a running sum inside each partition (offset by the totals of the earlier
+partitions) locates the rows at the target ranks; only those few rows and
+one total per partition reach the driver. The approximate form uses
+Spark's quantile sketch with a bounded rank error.
 """
 
 from __future__ import annotations
 
+import math
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftwood import runtime
+
+# Most distinct values merged in one task by the weighted percentile.
+SMALL_DOMAIN = 1_000_000
+
+
+def _interpolate(n: int, q: float, value_at) -> float | None:
+    if n == 0:
+        return None
+    pos = q * (n - 1)
+    lo, hi = math.floor(pos), math.ceil(pos)
+    if lo == hi:
+        return value_at(lo)
+    return (hi - pos) * value_at(lo) + (pos - lo) * value_at(hi)
+
+
+def _values_at_ranks(freq: DataFrame, ranks: set[int]) -> dict[int, float]:
+    """Value at each 0-based rank of the multiset given by (v, w) counts."""
+    spark = freq.sparkSession
+    staged = f"{runtime.run_dir(spark, 'quantiles')}/{uuid.uuid4().hex}"
+    ranged = runtime.cut_lineage(freq.repartitionByRange("v").withColumn("part", F.spark_partition_id()), staged)
+    totals = sorted((r["part"], r["total"]) for r in ranged.groupBy("part").agg(F.sum("w").alias("total")).collect())
+    offsets, running = {}, 0
+    for part, total in totals:
+        offsets[part] = running
+        running += total
+    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
+    cum = F.sum("w").over(Window.partitionBy("part").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+    located = ranged.select("v", "w", (cum + offset_map[F.col("part")]).alias("end"))
+    hit = F.lit(False)
+    for r in ranks:
+        hit = hit | ((F.col("end") - F.col("w") <= r) & (F.lit(r) < F.col("end")))
+    rows = located.filter(hit).collect()
+    out = {}
+    for r in ranks:
+        for row in rows:
+            if row["end"] - row["w"] <= r < row["end"]:
+                out[r] = row["v"]
+    return out
+
 
 def exact_quantiles(df: DataFrame, column: str, qs: Sequence[float]) -> DataFrame:
     """One row: ``n`` and the quantiles ``q_<i>`` at position q*(n-1) of the sorted values.
@@ -23,13 +68,21 @@ def exact_quantiles(df: DataFrame, column: str, qs: Sequence[float]) -> DataFram
     Linear interpolation between the neighbouring values; NULLs are ignored;
     with no rows every quantile is NULL.
     """
-    freq = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_w"))
+    spark = df.sparkSession
     qs = list(qs)
-    agg = freq.agg(
-        F.coalesce(F.sum("_w"), F.lit(0)).cast("bigint").alias("n"),
-        F.percentile(F.col(column).cast("double"), qs, F.col("_w")).alias("_q"),
-    )
-    return agg.select("n", *[F.col("_q")[i].alias(f"q_{i}") for i in range(len(qs))])
+    vals = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    staged = f"{runtime.run_dir(spark, 'quantiles')}/{uuid.uuid4().hex}"
+    freq = runtime.cut_lineage(vals.groupBy("v").agg(F.count(F.lit(1)).alias("w")), staged)
+    stats = freq.agg(F.count(F.lit(1)).alias("d"), F.coalesce(F.sum("w"), F.lit(0)).alias("n")).first()
+    n, distinct = int(stats["n"]), int(stats["d"])
+    schema = "n bigint, " + ", ".join(f"q_{i} double" for i in range(len(qs)))
+    if distinct <= SMALL_DOMAIN:
+        agg = freq.agg(F.lit(n).cast("bigint").alias("n"), F.percentile("v", qs, F.col("w")).alias("_q"))
+        return agg.select("n", *[F.col("_q")[i].alias(f"q_{i}") for i in range(len(qs))])
+    ranks = {r for q in qs for r in {math.floor(q * (n - 1)), math.ceil(q * (n - 1))}}
+    at = _values_at_ranks(freq, ranks)
+    row = (n, *[_interpolate(n, q, at.__getitem__) for q in qs])
+    return spark.createDataFrame([row], schema)
 
 
 def approx_quantiles(df: DataFrame, column: str, qs: Sequence[float], accuracy: int = 10_000) -> DataFrame:

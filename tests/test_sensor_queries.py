@@ -1,6 +1,7 @@
 """Temperature log jobs against reference SQL, plus the band and ranking rules."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from driftwood.jobs import sensors as jobs
 from driftwood.jobs import sensors_sql as sql
@@ -83,3 +84,28 @@ def test_guessed_dates_reads_month_first(spark):
     # Made-up log whose first date is ambiguous, so month-first wins.
     log = _log(spark, [("a1", "r", "01-02-2025 10:00", "1", "In"), ("a2", "r", "03-04-2025 10:00", "2", "In")])
     assert sensors.guess_date_format(log) == "MM-dd-yyyy HH:mm"
+
+
+def test_prefix_sum_quantiles_match_weighted_percentile(spark, monkeypatch):
+    from driftwood.operators import quantiles
+    # Made-up values with many repeats and a hot value holding a third of the rows.
+    df = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(42.0)).otherwise((F.col("id") * 7 % 1013).cast("double") / 10)
+        .alias("temp"))
+    small = quantiles.exact_quantiles(df, "temp", [0.05, 0.5, 0.95]).first()
+    monkeypatch.setattr(quantiles, "SMALL_DOMAIN", 10)
+    large = quantiles.exact_quantiles(df, "temp", [0.05, 0.5, 0.95]).first()
+    assert large["n"] == small["n"] == 30000
+    for i in range(3):
+        assert abs(large[f"q_{i}"] - small[f"q_{i}"]) < 1e-9
+    temps = sorted(r["temp"] for r in df.collect())
+    pos = 0.05 * (len(temps) - 1)
+    lo = int(pos)
+    assert abs(small["q_0"] - (temps[lo] + (pos - lo) * (temps[lo + 1] - temps[lo]))) < 1e-9
+
+
+def test_quantiles_of_nothing_are_null(spark):
+    from driftwood.operators import quantiles
+    df = spark.createDataFrame([], "temp double")
+    row = quantiles.exact_quantiles(df, "temp", [0.05, 0.95]).first()
+    assert row["n"] == 0 and row["q_0"] is None and row["q_1"] is None
