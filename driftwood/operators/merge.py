@@ -15,7 +15,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from driftwood.operators.dedup import latest_per_key
 from driftwood.sinks.tables import partition_values, read_partitioned, read_partitions, write_partitioned
