@@ -64,35 +64,38 @@ def stream_topic_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_store_from_stream(spark: SparkSession, docs_path: str, stored: DataFrame, root: str,
-                              files_per_trigger: int | None = None) -> StreamingSessionStore:
+                              files_per_trigger: int | None = None,
+                              marts_kept: tuple[str, ...] = ("activity", "popularity")) -> StreamingSessionStore:
     """Seed a store with ``stored`` and apply the documents under ``docs_path`` as a stream."""
-    store = StreamingSessionStore(spark, root)
+    store = StreamingSessionStore(spark, root, marts_kept)
     store.seed(stored)
     _run_twice(lambda: store.start(_stream(spark, docs_path, SESSION_DOCS_SCHEMA, files_per_trigger),
                                    f"{root}/checkpoint"))
     return store
 
 
-def _session_store(spark: SparkSession, tables_dir: str, job: str) -> StreamingSessionStore:
+def _session_store(spark: SparkSession, tables_dir: str, job: str,
+                   marts_kept: tuple[str, ...]) -> StreamingSessionStore:
     runtime.configure(spark)
     stored = runtime.read_table(spark, tables_dir, "stored_sessions")
     return session_store_from_stream(spark, runtime.table_path(tables_dir, "session_docs"), stored,
-                                     runtime.run_dir(spark, job))
+                                     runtime.run_dir(spark, job), marts_kept=marts_kept)
 
 
 def stream_session_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored session table kept current by conditional upserts from a document stream."""
-    return _session_store(spark, tables_dir, "stream_session_upsert").sessions()
+    return _session_store(spark, tables_dir, "stream_session_upsert", ()).sessions()
 
 
 def stream_user_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User activity mart kept current while documents stream in."""
-    return _session_store(spark, tables_dir, "stream_user_activity_daily").activity_mart()
+    return _session_store(spark, tables_dir, "stream_user_activity_daily", ("activity",)).activity_mart()
 
 
 def stream_page_action_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page and action popularity mart kept current while documents stream in."""
-    return _session_store(spark, tables_dir, "stream_page_action_popularity").popularity_mart()
+    return _session_store(spark, tables_dir, "stream_page_action_popularity",
+                          ("popularity",)).popularity_mart()
 
 
 def order_store_from_stream(spark: SparkSession, updates_path: str, shop_orders: DataFrame, root: str,

@@ -23,16 +23,16 @@ def _version() -> list:
 
 
 class StreamingSessionStore:
-    """Session table and marts kept current from a stream of documents."""
+    """Session table, and the marts named in ``marts_kept``, kept current from a stream of documents."""
 
-    def __init__(self, spark: SparkSession, root: str, clock=None):
+    def __init__(self, spark: SparkSession, root: str, marts_kept: tuple[str, ...] = ("activity", "popularity")):
         self.spark = spark
+        self.marts_kept = marts_kept
         self.root = root.rstrip("/")
         self.table = VersionedTable(spark, f"{self.root}/stored_sessions", sessions.UPSERT_KEYS,
                                     "start_date", _version())
         self.activity_path = f"{self.root}/marts/user_activity_daily"
         self.popularity_path = f"{self.root}/marts/page_action_popularity_daily"
-        self.clock = clock
 
     def seed(self, stored: DataFrame) -> None:
         """Start from the stored table; its rows carry no version."""
@@ -53,16 +53,18 @@ class StreamingSessionStore:
         versions = sessions.versioned_sessions(docs).withColumn("start_date", F.to_date("start_time"))
         touched = self.table.merge(versions, f"{self.root}/staging/{batch_id}")
         dates = partition_values(touched, "start_date")
-        if not dates:
+        if not dates or not self.marts_kept:
             return
         rows = read_partitions(self.spark, self.table.path, "start_date", dates).select(*sessions.SESSION_COLUMNS)
         self._write_marts(rows, only_touched=True)
 
     def _write_marts(self, rows: DataFrame, only_touched: bool) -> None:
-        activity = conform(marts.user_activity(rows), marts.ACTIVITY_SCHEMA)
-        popularity = conform(marts.page_action_popularity(rows), marts.POPULARITY_SCHEMA)
-        write_partitioned(activity, self.activity_path, ["activity_date"], only_touched=only_touched)
-        write_partitioned(popularity, self.popularity_path, ["activity_date"], only_touched=only_touched)
+        if "activity" in self.marts_kept:
+            activity = conform(marts.user_activity(rows), marts.ACTIVITY_SCHEMA)
+            write_partitioned(activity, self.activity_path, ["activity_date"], only_touched=only_touched)
+        if "popularity" in self.marts_kept:
+            popularity = conform(marts.page_action_popularity(rows), marts.POPULARITY_SCHEMA)
+            write_partitioned(popularity, self.popularity_path, ["activity_date"], only_touched=only_touched)
 
     def activity_mart(self) -> DataFrame:
         return conform(read_partitioned(self.spark, self.activity_path), marts.ACTIVITY_SCHEMA)

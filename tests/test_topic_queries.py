@@ -7,7 +7,7 @@ import pytest
 from driftwood.jobs import topics as jobs
 from driftwood.jobs import topics_sql as sql
 from driftwood.plans import topics
-from tests.oracle import assert_same, duck
+from tests.oracle import assert_same, duck, rows_of
 
 CASES = {
     "topic_events_readback": sql.TOPIC_EVENTS_READBACK_SQL,
@@ -74,3 +74,19 @@ def test_decoding_rules(spark):
     reasons = {r["offset"]: r["reason"] for r in topics.bad_records(recs).collect()}
     assert reasons == {1: "bad_type", 2: "bad_type", 3: "not_json", 4: "not_json", 5: "null_value",
                        6: "null_value", 7: "not_json", 8: "missing_field", 9: "bad_time"}
+
+
+def test_published_events_read_back_through_the_decoder(spark, sf001, tmp_path):
+    from driftwood.sinks.topics import publish_recorded
+    recs = spark.read.parquet(f"{sf001}/topic_records.parquet")
+    good = topics.good_events(recs)
+    path = str(tmp_path / "clean-events")
+    publish_recorded(topics.keyed_json_messages(good), path)
+    # The recorded topic holds only key and value; the other topic columns are filled for the reader.
+    msgs = spark.read.parquet(path).selectExpr("key", "value", "'clean' as topic", "0 as partition",
+                                               "0L as offset", "current_timestamp() as timestamp",
+                                               "0 as timestampType")
+    back = topics.decode_events(msgs)
+    assert rows_of(back.drop("kafka_key")) == rows_of(good.drop("kafka_key"))
+    assert back.filter("kafka_key <> cast(event_id as string)").count() == 0
+    assert topics.bad_records(msgs).count() == 0
