@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the order jobs, used by the tests."""
+"""Expected-result SQL (DuckDB dialect) for the order jobs, used by the tests."""
 
 _CENTS = "(amount * 100)::BIGINT"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the temperature log jobs, used by the tests."""
+"""Expected-result SQL (DuckDB dialect) for the temperature log jobs, used by the tests."""
 
 _NUM = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 _WS = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"

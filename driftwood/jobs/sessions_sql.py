@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the session jobs, used by the tests.
+"""Expected-result SQL (DuckDB dialect) for the session jobs, used by the tests.
 
 Each constant states, over views named after the input tables, what the
 job of the same name returns. They are written independently of the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the topic jobs, used by the tests."""
+"""Expected-result SQL (DuckDB dialect) for the topic jobs, used by the tests."""
 
 _TEXT = "CASE WHEN value IS NOT NULL THEN decode(value) END"
 _OBJ = "(j IS NOT NULL)"

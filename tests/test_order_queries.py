@@ -1,4 +1,4 @@
-"""Order jobs against reference SQL over the sf0.01 tables."""
+"""Order jobs against expected-result SQL over the sf0.01 tables."""
 
 import os
 

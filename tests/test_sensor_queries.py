@@ -1,4 +1,4 @@
-"""Temperature log jobs against reference SQL, plus the band and ranking rules."""
+"""Temperature log jobs against expected-result SQL, plus the band and ranking rules."""
 
 import pytest
 from pyspark.sql import functions as F

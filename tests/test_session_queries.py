@@ -1,4 +1,4 @@
-"""Session jobs against reference SQL over the sf0.01 tables."""
+"""Session jobs against expected-result SQL over the sf0.01 tables."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Topic jobs against reference SQL, plus decoding of made-up records."""
+"""Topic jobs against expected-result SQL, plus decoding of made-up records."""
 
 import json
 
