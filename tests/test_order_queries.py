@@ -26,7 +26,7 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, con, name):
+def test_matches_expected_sql(spark, sf001, con, name):
     assert_same(getattr(jobs, name)(spark, sf001), con, CASES[name])
 
 

@@ -28,7 +28,7 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, con, name):
+def test_matches_expected_sql(spark, sf001, con, name):
     assert_same(getattr(jobs, name)(spark, sf001), con, CASES[name])
 
 
@@ -41,7 +41,7 @@ LOAD_CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(LOAD_CASES))
-def test_load_matches_reference_sql(spark, sf001, con, name):
+def test_load_matches_expected_sql(spark, sf001, con, name):
     assert_same(getattr(jobs, name)(spark, sf001), con, LOAD_CASES[name])
 
 

@@ -21,7 +21,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_stream_matches_reference_sql(spark, sf001, name):
+def test_stream_matches_expected_sql(spark, sf001, name):
     assert_same(getattr(streams, name)(spark, sf001), duck(sf001), CASES[name])
 
 
