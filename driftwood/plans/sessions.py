@@ -15,6 +15,7 @@ from driftwood.functions.arrays import clean_array
 from driftwood.functions.text import strip_space
 from driftwood.functions.timefmt import duration_minutes, format_utc_iso, parse_iso_instant
 from driftwood.operators.dedup import latest_per_key, rank_versions
+from driftwood.runtime import spread_small_input
 
 # Columns of the stored session table, in order.
 SESSION_COLUMNS = [
@@ -109,24 +110,30 @@ def _to_session_row(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def clean_sessions(docs: DataFrame) -> DataFrame:
-    """One clean row per session: the latest valid version of each session_id.
+def _best_valid_version(docs: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the best valid version: valid documents rank before invalid ones.
 
-    Validation runs before deduplication, so an invalid later version never
-    displaces a valid one. Ties on end time go to the smallest ``doc_seq``.
+    Ranking validity first and filtering after the top-1 keeps the time
+    parsing in one projection (a filter would be pushed into the scan and
+    evaluated apart from it), and the projection runs after the input is
+    spread over all cores.
     """
-    latest = latest_per_key(valid_documents(docs), ["clean_session_id"], _version_order())
-    return _to_session_row(latest)
+    annotated = annotate_documents(spread_small_input(docs)).drop("reject_reason")
+    valid = F.coalesce(
+        (F.col("clean_session_id") != "") & (F.col("clean_user_id") != "") & (F.col("end_ts") > F.col("start_ts")),
+        F.lit(False),
+    )
+    ranked = latest_per_key(annotated.withColumn("_valid", valid), keys, [F.col("_valid").desc(), *_version_order()])
+    return ranked.filter(F.col("_valid")).drop("_valid")
 
 
-def clean_sessions_per_key(docs: DataFrame) -> DataFrame:
-    """Like :func:`clean_sessions` but one version per (session_id, start_time).
+def clean_sessions(docs: DataFrame) -> DataFrame:
+    """One clean row per session: the latest valid version of each session_id.
 
-    This is what a conditional upsert keyed on the stored table's key
-    converges to when documents are applied one by one.
+    Validation runs before deduplication, so an invalid later version never
+    displaces a valid one. Ties on end time go to the smallest ``doc_seq``.
     """
-    latest = latest_per_key(valid_documents(docs), ["clean_session_id", "start_ts"], _version_order())
-    return _to_session_row(latest)
+    return _to_session_row(_best_valid_version(docs, ["clean_session_id"]))
 
 
 def versioned_sessions(docs: DataFrame) -> DataFrame:
@@ -135,7 +142,7 @@ def versioned_sessions(docs: DataFrame) -> DataFrame:
     ``version_end`` and ``version_seq`` (end time and ``doc_seq`` of the
     document) let a later merge compare it with a version applied earlier.
     """
-    latest = latest_per_key(valid_documents(docs), ["clean_session_id", "start_ts"], _version_order())
+    latest = _best_valid_version(docs, ["clean_session_id", "start_ts"])
     return _to_session_row(latest.withColumn("version_end", F.col("end_ts"))
                            .withColumn("version_seq", F.col("doc_seq")), extra=("version_end", "version_seq"))
 

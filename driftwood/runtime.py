@@ -58,6 +58,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores over all cores.
+
+    A small table stored as one Parquet row group is read by one task, and
+    CPU-heavy parsing after it would run on one core. Such input is hashed
+    over all cores; a large table, whose scan already has more splits than
+    cores, is returned unchanged and costs no extra shuffle. Filters are
+    pushed below this shuffle by the optimizer, so it pays off for
+    projections and window inputs, not for filters.
+    """
+    from pyspark.sql import functions as F
+
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    return df
+
+
 def cut_lineage(df: DataFrame, path: str) -> DataFrame:
     """Materialize ``df`` as Parquet at a new ``path`` and read it back.
 
