@@ -18,9 +18,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
-
-
-def rank_versions(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Adds ``version_rank``: 1 for the row that sorts first by ``order`` per key."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("version_rank", F.row_number().over(w))

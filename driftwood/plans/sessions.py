@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from driftwood.functions.arrays import clean_array
 from driftwood.functions.text import strip_space
 from driftwood.functions.timefmt import duration_minutes, format_utc_iso, parse_iso_instant
-from driftwood.operators.dedup import latest_per_key, rank_versions
+from driftwood.operators.dedup import latest_per_key
 from driftwood.runtime import spread_small_input
 
 # Columns of the stored session table, in order.
@@ -151,20 +151,27 @@ def superseded_documents(docs: DataFrame) -> DataFrame:
     """Valid documents that lost deduplication, with the winning document.
 
     ``same_start`` is false when the loser started at another instant than
-    the winner, so the stored table may keep a row for each start.
+    the winner, so the stored table may keep a row for each start. The
+    winner per session is a top-1 (limited on both sides of its shuffle),
+    and the losers are found by joining it back; a session holding a large
+    share of all documents is split by adaptive skew-join handling instead
+    of being ranked whole in one task.
     """
-    ranked = rank_versions(valid_documents(docs), ["clean_session_id"], _version_order())
-    winners = ranked.filter(F.col("version_rank") == 1).select(
+    valid = valid_documents(docs)
+    winners = latest_per_key(valid, ["clean_session_id"], _version_order()).select(
         "clean_session_id",
         F.col("doc_id").alias("winner_doc_id"),
         F.col("start_ts").alias("winner_start"),
     )
-    losers = ranked.filter(F.col("version_rank") > 1)
-    return losers.join(winners, "clean_session_id").select(
-        "doc_id",
-        F.col("clean_session_id").alias("session_id"),
-        "winner_doc_id",
-        (F.col("start_ts") == F.col("winner_start")).alias("same_start"),
+    return (
+        valid.join(winners, "clean_session_id")
+        .filter(F.col("doc_id") != F.col("winner_doc_id"))
+        .select(
+            "doc_id",
+            F.col("clean_session_id").alias("session_id"),
+            "winner_doc_id",
+            (F.col("start_ts") == F.col("winner_start")).alias("same_start"),
+        )
     )
 
 
