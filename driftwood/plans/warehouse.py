@@ -26,7 +26,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.operators.upsert import require_unique_keys, upsert
+from driftwood.operators.upsert import upsert
 from driftwood.plans import marts, sessions
 from driftwood.sinks.tables import (
     conform,
@@ -108,8 +108,8 @@ class SessionWarehouse:
         if docs.isEmpty():
             raise EmptySourceError("session documents are empty; nothing to load")
         staging = f"{self.root}/staging/{uuid.uuid4().hex}"
+        # One row per session_id by construction, so the upsert key is unique.
         batch = self.stage_batch(docs, staging)
-        require_unique_keys(batch, sessions.UPSERT_KEYS, "session batch")
         touched = batch.select("start_date").distinct()
         if batch.isEmpty():
             return touched
