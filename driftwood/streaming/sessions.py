@@ -4,8 +4,8 @@ Documents are cleaned per micro-batch and merged per (session_id,
 start_time) key: the version with the latest end time (then the smallest
 ``doc_seq``) wins, and any document version replaces an originally stored
 row. The winner does not depend on how the stream is cut into batches, so
-replays after a restart change nothing. After each merge both daily marts
-are recomputed for the start dates the batch touched only.
+replays after a restart change nothing. After each merge the daily marts
+the store keeps are recomputed for the start dates the batch touched only.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from driftwood.operators.merge import VersionedTable
 from driftwood.plans import marts, sessions
 from driftwood.sinks.tables import conform, partition_values, read_partitioned, read_partitions, write_partitioned
 
+
 def _version() -> list:
     return [F.col("version_end").desc_nulls_last(), F.col("version_seq").asc_nulls_last()]
 
