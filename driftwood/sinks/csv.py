@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.runtime import shared_root
+
 # Stands for NULL on write and read; chosen so no real field equals it.
 _NULL_MARK = "\u0000NULL\u0000"
 
@@ -81,7 +83,7 @@ def write_csv(
     column expressions and written as text lines ending in CRLF, so field
     contents are kept byte for byte (a newline inside a quoted field stays
     a newline); with ``order_by`` the rows are globally sorted, the sort
-    runs distributed and only the final write is one task. With no rows
+    runs distributed and only the final concatenating write is one task. With no rows
     that object is empty text, without a header, unless
     ``header_when_empty``. Otherwise Spark's CSV writer writes one part per
     task, each with its header, in the same dialect. ``columns`` picks the
@@ -111,7 +113,11 @@ def write_csv(
         F.lit(header).alias("value"),
     )
     lines = head.unionByName(body).orderBy("_part", *sort_cols).select("value")
-    lines.coalesce(1).write.mode("overwrite").option("lineSep", "\r\n").text(path)
+    # Sort in parallel and keep the sorted ranges (a reliable checkpoint in
+    # the shared folder); the single writing task then only concatenates
+    # them in range order instead of sorting every range itself.
+    shared_root(spark)
+    lines.checkpoint(eager=True).coalesce(1).write.mode("overwrite").option("lineSep", "\r\n").text(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:

@@ -77,3 +77,16 @@ def test_blank_amount_fails_status_mart(spark):
                                  "created_at string")
     with pytest.raises(Exception, match="not a number"):
         status_mart(snap).collect()
+
+
+def test_snapshot_object_is_in_order_id_order(spark, sf001, tmp_path):
+    from driftwood.jobs.orders import export_snapshot
+    import csv
+    src = spark.read.parquet(f"{sf001}/shop_orders.parquet").repartition(7)
+    path = str(tmp_path / "orders.csv")
+    export_snapshot(src, path)
+    part = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert len(part) == 1
+    with open(os.path.join(path, part[0]), newline="", encoding="utf-8") as f:
+        ids = [int(r[0]) for r in list(csv.reader(f))[1:]]
+    assert ids == sorted(ids) and len(ids) == src.count()
