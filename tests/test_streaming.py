@@ -9,7 +9,7 @@ import pytest
 from driftwood.jobs import orders_sql, sessions_sql, streams, topics_sql
 from driftwood.streaming.orders import StreamingOrderStore
 from driftwood.streaming.sessions import StreamingSessionStore
-from tests.oracle import assert_same, duck
+from tests.oracle import assert_same, duck, rows_of
 
 CASES = {
     "stream_session_upsert": sessions_sql.STREAM_SESSION_UPSERT_SQL,
@@ -76,3 +76,24 @@ def test_order_stream_applies_each_batch_once(spark, sf001, tmp_path):
         q = store.start(streams._stream(spark, str(arrivals), streams.ORDER_UPDATES_SCHEMA, 3), checkpoint)
         q.awaitTermination()
     assert_same(store.orders(), duck(sf001), orders_sql.APPLY_ORDER_UPDATES_SQL)
+
+
+def test_topic_stream_resumes_without_loss_or_repeats(spark, sf001, tmp_path):
+    from driftwood.plans import topics
+    from driftwood.sources.topics import stream_recorded_topic
+    from driftwood.streaming.topics import start_event_ingest
+    arrivals = tmp_path / "arrivals"
+    staged = tmp_path / "staged"
+    arrivals.mkdir()
+    staged.mkdir()
+    # The real records, cut into arrival files by offset.
+    files = _split(os.path.join(sf001, "topic_records.parquet"), str(staged),
+                   [("offset", "ascending"), ("partition", "ascending")], 4)
+    table, checkpoint = str(tmp_path / "events"), str(tmp_path / "checkpoint")
+    for batch in (files[:1], files[1:3], files[3:]):
+        for f in batch:
+            os.rename(f, arrivals / os.path.basename(f))
+        start_event_ingest(stream_recorded_topic(spark, str(arrivals), 1), table, checkpoint).awaitTermination()
+    got = spark.read.parquet(table)
+    want = topics.decode_events(spark.read.parquet(os.path.join(sf001, "topic_records.parquet")))
+    assert rows_of(got) == rows_of(want)
