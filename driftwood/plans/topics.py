@@ -43,20 +43,23 @@ def with_payload(records: DataFrame) -> DataFrame:
         "payload", F.try_parse_json(F.col("line")))
 
 
-def decode_events(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Key as text and the five typed event fields of every record.
-
-    ``keep`` names source columns (such as partition and offset) to carry along.
-    """
-    p = with_payload(records)
+def _event_columns(parsed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     v = F.col("payload")
-    return p.select(
+    return parsed.select(
         *keep,
         F.col("key").cast("string").alias("kafka_key"),
         *[_typed_field(v, name, kind).alias(name) for name, kind in EVENT_FIELDS],
     )
 
 
+def decode_events(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Key as text and the five typed event fields of every record.
+
+    ``keep`` names source columns (such as partition and offset) to carry along.
+    """
+    return _event_columns(with_payload(records), keep)
+
+
 def bad_record_reasons(records: DataFrame) -> DataFrame:
     """Adds ``reason``: why a record is not a complete, well-typed event (NULL when it is).
 
@@ -93,8 +96,8 @@ def bad_records(records: DataFrame) -> DataFrame:
 
 def good_events(records: DataFrame) -> DataFrame:
     """Decoded events of the records that have no reason to be quarantined."""
-    good = bad_record_reasons(records).filter(F.col("reason").isNull()).drop("reason", "line", "payload")
-    return decode_events(good)
+    good = bad_record_reasons(records).filter(F.col("reason").isNull())
+    return _event_columns(good, ())
 
 
 def latest_events(records: DataFrame) -> DataFrame:
