@@ -74,3 +74,28 @@ def test_hot_session_holding_a_third_of_documents(spark, sf0001):
     sid = base.first()["session_id"].strip()
     assert clean[sid]["end_time"] == dt.datetime(2025, 6, 1) + dt.timedelta(seconds=n // 2 - 1)
     assert len(clean) == sessions.clean_sessions(docs).count()
+
+
+def test_load_rewrites_only_touched_date_partitions(spark, sf0001, tmp_path):
+    runtime.configure(spark)
+    wh = SessionWarehouse(spark, str(tmp_path / "wh"))
+    wh.seed(spark.read.parquet(os.path.join(sf0001, "stored_sessions.parquet")))
+
+    def files():
+        out = {}
+        for d in os.listdir(wh.table_path):
+            if d.startswith("start_date="):
+                out[d] = sorted(f for f in os.listdir(os.path.join(wh.table_path, d)) if f.endswith(".parquet"))
+        return out
+
+    before = files()
+    docs = spark.read.parquet(os.path.join(sf0001, "session_docs.parquet"))
+    # Only documents of January reach this load, so later dates stay untouched.
+    batch_docs = docs.filter(F.col("start_time").startswith("2025-01"))
+    touched = {f"start_date={r[0]}" for r in wh.load(batch_docs, dt.datetime(2025, 7, 1)).collect()}
+    after = files()
+    assert touched and set(before) - touched
+    for d in set(before) - touched:
+        assert after[d] == before[d]
+    for d in touched & set(before):
+        assert after[d] != before[d]
