@@ -27,9 +27,15 @@ ORDER_UPDATES_SCHEMA = (
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+    """Whether ``path`` is a folder, asked of the Hadoop file system that holds it."""
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+    except Exception:
+        import os
+
+        return os.path.isdir(path)
 
 
 def _stream(spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = None) -> DataFrame:

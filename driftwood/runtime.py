@@ -70,8 +70,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     """
     from pyspark.sql import functions as F
 
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
     return df
 
