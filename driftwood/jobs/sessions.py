@@ -179,3 +179,10 @@ def refresh_activity_for_batch_dates(spark: SparkSession, tables_dir: str) -> Da
     wh.build_activity_mart()
     touched = wh.load(_docs(spark, tables_dir), _clock())
     return wh.refresh_activity_dates(touched)
+
+
+def popularity_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The page and action popularity mart a warehouse run publishes over the loaded table."""
+    wh = _warehouse(spark, tables_dir, "popularity_after_load")
+    _activity, popularity = wh.run(_docs(spark, tables_dir), _clock())
+    return popularity

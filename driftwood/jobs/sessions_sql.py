@@ -215,3 +215,4 @@ STREAM_USER_ACTIVITY_DAILY_SQL = _activity(STREAM_SESSION_UPSERT_SQL)
 STREAM_PAGE_ACTION_POPULARITY_SQL = _popularity(STREAM_SESSION_UPSERT_SQL)
 
 WAIT_FOR_SESSION_DOCS_SQL = "SELECT count(*) AS documents, count(*) > 0 AS ready FROM session_docs"
+POPULARITY_AFTER_LOAD_SQL = _popularity(LOADED_SESSIONS_SQL)

@@ -37,6 +37,7 @@ LOAD_CASES = {
     "sessions_by_start_date": sql.SESSIONS_BY_START_DATE_SQL,
     "session_warehouse_run": sql.SESSION_WAREHOUSE_RUN_SQL,
     "refresh_activity_for_batch_dates": sql.REFRESH_ACTIVITY_FOR_BATCH_DATES_SQL,
+    "popularity_after_load": sql.POPULARITY_AFTER_LOAD_SQL,
 }
 
 
