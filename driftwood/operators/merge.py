@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from driftwood.operators.dedup import latest_per_key
+from driftwood.runtime import remove_staging
 from driftwood.sinks.tables import partition_values, read_partitioned, read_partitions, write_partitioned
 
 
@@ -48,11 +49,13 @@ class VersionedTable:
         staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
         batch.write.parquet(f"{staging}/batch")
         staged = self.spark.read.parquet(f"{staging}/batch")
-        touched = staged.select(self.partition_col).distinct()
         values = partition_values(staged, self.partition_col)
-        current = read_partitions(self.spark, self.path, self.partition_col, values)
-        candidates = current.unionByName(staged.select(*current.columns))
-        best = latest_per_key(candidates, self.keys, self.version)
-        best.write.parquet(f"{staging}/merged")
-        write_partitioned(self.spark.read.parquet(f"{staging}/merged"), self.path, [self.partition_col])
-        return touched
+        touched_type = staged.schema[self.partition_col].dataType.simpleString()
+        if values:
+            current = read_partitions(self.spark, self.path, self.partition_col, values)
+            candidates = current.unionByName(staged.select(*current.columns))
+            best = latest_per_key(candidates, self.keys, self.version)
+            best.write.parquet(f"{staging}/merged")
+            write_partitioned(self.spark.read.parquet(f"{staging}/merged"), self.path, [self.partition_col])
+        remove_staging(self.spark, staging)
+        return self.spark.createDataFrame([(v,) for v in values], f"{self.partition_col} {touched_type}")

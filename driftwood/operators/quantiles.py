@@ -54,6 +54,7 @@ def _values_at_ranks(freq: DataFrame, ranks: set[int]) -> dict[int, float]:
     for r in ranks:
         hit = hit | ((F.col("end") - F.col("w") <= r) & (F.lit(r) < F.col("end")))
     rows = located.filter(hit).collect()
+    runtime.remove_staging(spark, staged)
     out = {}
     for r in ranks:
         for row in rows:
@@ -66,7 +67,8 @@ def exact_quantiles(df: DataFrame, column: str, qs: Sequence[float]) -> DataFram
     """One row: ``n`` and the quantiles ``q_<i>`` at position q*(n-1) of the sorted values.
 
     Linear interpolation between the neighbouring values; NULLs are ignored;
-    with no rows every quantile is NULL.
+    with no rows every quantile is NULL. The figures are computed when this
+    is called and the staged value counts are removed afterwards.
     """
     spark = df.sparkSession
     qs = list(qs)
@@ -76,12 +78,15 @@ def exact_quantiles(df: DataFrame, column: str, qs: Sequence[float]) -> DataFram
     stats = freq.agg(F.count(F.lit(1)).alias("d"), F.coalesce(F.sum("w"), F.lit(0)).alias("n")).first()
     n, distinct = int(stats["n"]), int(stats["d"])
     schema = "n bigint, " + ", ".join(f"q_{i} double" for i in range(len(qs)))
-    if distinct <= SMALL_DOMAIN:
-        agg = freq.agg(F.lit(n).cast("bigint").alias("n"), F.percentile("v", qs, F.col("w")).alias("_q"))
-        return agg.select("n", *[F.col("_q")[i].alias(f"q_{i}") for i in range(len(qs))])
-    ranks = {r for q in qs for r in {math.floor(q * (n - 1)), math.ceil(q * (n - 1))}}
-    at = _values_at_ranks(freq, ranks)
-    row = (n, *[_interpolate(n, q, at.__getitem__) for q in qs])
+    if n == 0:
+        row = (0, *[None] * len(qs))
+    elif distinct <= SMALL_DOMAIN:
+        row = (n, *freq.agg(F.percentile("v", qs, F.col("w")).alias("_q")).first()["_q"])
+    else:
+        ranks = {r for q in qs for r in {math.floor(q * (n - 1)), math.ceil(q * (n - 1))}}
+        at = _values_at_ranks(freq, ranks)
+        row = (n, *[_interpolate(n, q, at.__getitem__) for q in qs])
+    runtime.remove_staging(spark, staged)
     return spark.createDataFrame([row], schema)
 
 

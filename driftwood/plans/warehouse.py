@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.operators.upsert import upsert
+from driftwood.runtime import remove_staging
 from driftwood.plans import marts, sessions
 from driftwood.sinks.tables import (
     conform,
@@ -78,12 +79,13 @@ class SessionWarehouse:
         batch.write.parquet(f"{staging}/batch")
         return self.spark.read.parquet(f"{staging}/batch")
 
-    def stage_merge(self, batch: DataFrame, clock: dt.datetime, staging: str) -> DataFrame:
+    def stage_merge(self, batch: DataFrame, clock: dt.datetime, staging: str,
+                    dates: list | None = None) -> DataFrame:
         """Merged rows of every date the batch touches, materialized under ``staging``.
 
         Only the touched date partitions of the table are read.
         """
-        dates = partition_values(batch, "start_date")
+        dates = partition_values(batch, "start_date") if dates is None else dates
         current = read_partitions(self.spark, self.table_path, "start_date", dates)
         merged = upsert(
             current.select(*sessions.STORED_COLUMNS, "start_date"),
@@ -110,11 +112,11 @@ class SessionWarehouse:
         staging = f"{self.root}/staging/{uuid.uuid4().hex}"
         # One row per session_id by construction, so the upsert key is unique.
         batch = self.stage_batch(docs, staging)
-        touched = batch.select("start_date").distinct()
-        if batch.isEmpty():
-            return touched
-        self.publish(self.stage_merge(batch, clock, staging))
-        return touched
+        dates = partition_values(batch, "start_date")
+        if dates:
+            self.publish(self.stage_merge(batch, clock, staging, dates))
+        remove_staging(self.spark, staging)
+        return self.spark.createDataFrame([(d,) for d in dates], "start_date date")
 
     # -- marts -----------------------------------------------------------
     def build_activity_mart(self) -> DataFrame:

@@ -81,6 +81,22 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df
 
 
+def remove_staging(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this run created, once its contents are published.
+
+    Callers pass only folders they made themselves in the same run (fresh
+    names under the shared root); nothing that came from an argument or the
+    data is removed.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    except Exception:
+        # Without JVM access (Spark Connect) the staging folder is left in place.
+        return
+
+
 def cut_lineage(df: DataFrame, path: str) -> DataFrame:
     """Materialize ``df`` as Parquet at a new ``path`` and read it back.
 
