@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.operators.upsert import upsert
+from driftwood import runtime
 from driftwood.runtime import remove_staging
 from driftwood.plans import marts, sessions
 from driftwood.sinks.tables import (
@@ -160,7 +161,8 @@ class SessionWarehouse:
             F.count(F.lit(1)).alias("docs_read"),
             F.count_if(F.col("reject_reason").isNull()).alias("docs_valid"),
         ).first()
-        batch_keys = sessions.clean_sessions(docs).select(*sessions.UPSERT_KEYS)
+        staging = f"{runtime.run_dir(spark, 'session_load_counts')}/batch_keys"
+        batch_keys = runtime.cut_lineage(sessions.clean_sessions(docs).select(*sessions.UPSERT_KEYS), staging)
         stored_keys = stored.select(*sessions.UPSERT_KEYS).withColumn("_stored", F.lit(True))
         flagged = batch_keys.join(stored_keys, sessions.UPSERT_KEYS, "left").agg(
             F.count(F.lit(1)).alias("kept"),
@@ -168,6 +170,7 @@ class SessionWarehouse:
         ).first()
         untouched = stored.select(*sessions.UPSERT_KEYS).join(
             batch_keys, sessions.UPSERT_KEYS, "left_anti").count()
+        remove_staging(spark, staging)
         row = (
             doc_counts["docs_read"], doc_counts["docs_valid"], flagged["kept"],
             flagged["inserted"], flagged["kept"] - flagged["inserted"], untouched,
