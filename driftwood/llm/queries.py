@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.llm import bpe, knn_join, line_dedup, near_dup, sharding, token_files, url_filter
+from driftwood.llm import bpe, decontaminate, html_text, knn_join, language_id, line_dedup, near_dup, sharding, token_files, url_filter
 from driftwood.llm.storage import Scratch
 from driftwood.runtime import configure, read_table
 
@@ -101,3 +101,23 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     """Every document without the lines that repeat earlier three-line windows."""
     documents = read_table(_session(spark), tables_dir, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(documents, removed="removed_lines")
+
+
+def documents_with_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that hold an item of the benchmark, with the item and how much of it was found."""
+    documents = read_table(_session(spark), tables_dir, "documents")
+    return decontaminate.find_leaks(documents, read_table(spark, tables_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by models that learn from three quarters of them."""
+    documents = read_table(_session(spark), tables_dir, "documents")
+    models = language_id.fit_models(documents.filter(~language_id.held_out(F.col("doc_id"))))
+    judged = language_id.identify_languages(documents.select("doc_id", "text"), models)
+    return judged.select("doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length in code points."""
+    pages = read_table(_session(spark), tables_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))

@@ -28,6 +28,8 @@ _LABEL = "\x00unwanted"
 #: Share of labelled pages that a combination must cover, share of those that must be unwanted,
 #: and how many times the overall share that must be.
 MIN_SUPPORT, MIN_CONFIDENCE, MIN_LIFT = 0.0005, 0.5, 1.5
+#: Unwanted pages that a combination must have at least, so that small samples give no rules by chance.
+MIN_PAGES = 20
 #: Most tokens in a rule.
 MAX_TOKENS = 4
 #: More mined rules than this are refused, as they are sent to every task.
@@ -82,8 +84,9 @@ def mine_rules(labelled: DataFrame, support: float = MIN_SUPPORT, confidence: fl
     """
     rows = labelled.filter(F.col("unwanted").isNotNull() & (F.size("tokens") > 0))
     counts = rows.agg(F.count("*").alias("n"), F.count_if("unwanted").alias("bad")).first()
-    if not counts["bad"]:
+    if counts["bad"] < MIN_PAGES:
         return []
+    support = max(support, MIN_PAGES / counts["n"])
     items = rows.select(F.when(F.col("unwanted"), F.array_append("tokens", F.lit(_LABEL))).otherwise(F.col("tokens")).alias("items"))
     sets = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items).freqItemsets
     sets = sets.filter(F.size("items") <= MAX_TOKENS + 1).select(F.sort_array(F.array_remove("items", _LABEL)).alias("tokens"), F.array_contains("items", _LABEL).alias("bad"), "freq")
