@@ -5,17 +5,18 @@ independent band per table, two small collections of bands are computed and
 every pair of a band of the first with one of the second forms a table key, so
 ``BANDS`` * ``BANDS`` tables cost 2 * ``BANDS`` * ``ROWS`` minhashes.
 
-1. Every text is signed: set size, a 128-bit hash of the set, the bands of both
-   collections and a bit sketch of all minhashes.
+1. Every text is signed: set size, a 128-bit hash of the set, and the bands of
+   both collections.
 2. Documents with equal sets fall together; one of them stands for all.
 3. Bands that no other representative has are dropped; the pairs of the others
    are the table keys.
-4. Each document is compared with the smallest document that shares a key with
-   it. Copies of one original are all resolved here, without listing pairs
-   among them.
+4. Each key has a centre: of its documents, the one that shares most with
+   others. Each document is compared with the centre that most of its keys
+   name. Copies of one original meet it here, without listing pairs among them.
 5. Where a table key still joins documents of different components, the
-   documents outside the component of its smallest member are compared with
-   all members, if set sizes and sketches allow the similarity at all.
+   documents outside the component of its centre are compared with all
+   members, if set sizes and larger sketches, made for documents with table
+   keys only, allow the similarity at all.
 
 Comparisons use the full shingle sets of both texts. There is no limit on
 partners, key groups or components.
@@ -44,9 +45,11 @@ SIMILARITY = 75
 #: Bands in each collection, and minhashes in a band. A pair at the limit of
 #: similarity shares a table key with a probability of 0.9997, one at 0.8 with 0.99998.
 BANDS, ROWS = 16, 3
-#: Sketch bits in which two linked documents agree at least: a pair at the
-#: limit agrees in 84 of 96 on average and in fewer than 66 about once in ten million times.
-AGREEING_BITS = 66
+#: Minhashes in the sketch, each cut to four bits, and how many of them two linked
+#: documents have in common at least. A pair at the limit of similarity shares 392 of
+#: 512 on average, and fewer than 352 once in 60,000 times.
+SKETCH, COMMON = 512, 352
+_SCANNED = 1 << 18
 _PAIR_ROWS = 256
 
 
@@ -73,29 +76,27 @@ def shingle_sets(column: pa.Array) -> list[np.ndarray]:
     return sets
 
 
-def _hash_parameters() -> np.ndarray:
-    return mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+def minhashes(sets: list[np.ndarray], count: int) -> np.ndarray:
+    """The least value of each non-empty set under ``count`` hash functions, one row per set."""
+    sizes = np.array([len(x) for x in sets], np.int64)
+    begins, values = np.cumsum(sizes) - sizes, np.concatenate(sets)
+    factors = mix(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)
+    return np.stack([np.minimum.reduceat(values * factor, begins) for factor in factors], axis=1)
 
 
 def sign(sets: list[np.ndarray]) -> dict[str, np.ndarray]:
-    """Set hash, bands and sketch of non-empty shingle sets."""
+    """Set hash and bands of non-empty shingle sets."""
     sizes = np.array([len(x) for x in sets], np.int64)
-    begins = np.cumsum(sizes) - sizes
-    values = np.concatenate(sets)
-    least = np.empty((len(sets), 2 * BANDS * ROWS), np.uint64)
-    for k, factor in enumerate(_hash_parameters()):
-        least[:, k] = np.minimum.reduceat(values * factor, begins)
+    begins, values = np.cumsum(sizes) - sizes, np.concatenate(sets)
+    least = minhashes(sets, 2 * BANDS * ROWS)
     bands = np.zeros((len(sets), 2 * BANDS), np.uint64)
     for row in range(ROWS):
         bands = mix(bands * np.uint64(31) + least[:, row::ROWS])
     bands = mix(bands + np.arange(2 * BANDS, dtype=np.uint64))
-    bits = np.packbits((mix(least) & np.uint64(1)).astype(np.uint8), axis=1)
-    bits = np.pad(bits, ((0, 0), (0, -bits.shape[1] % 8)))
     return {
         "set_a": np.add.reduceat(mix(values), begins).view(np.int64),
         "set_b": np.add.reduceat(mix(values ^ np.uint64(0x5555555555555555)), begins).view(np.int64),
         "bands": bands.view(np.int64),
-        "bits": np.ascontiguousarray(bits).view(np.int64),
     }
 
 
@@ -104,10 +105,10 @@ def _lists(matrix: np.ndarray) -> pa.Array:
 
 
 def signatures(documents: DataFrame) -> DataFrame:
-    """Sign every document (doc_id, text): ``n_shingles``, ``set_a``, ``set_b``, ``bands``, ``bits``; null where empty."""
+    """Sign every document (doc_id, text): ``n_shingles``, ``set_a``, ``set_b`` and ``bands``; null where empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", _SCANNED):
             sets = shingle_sets(piece.column("text"))
             sizes = np.array([len(x) for x in sets], np.int64)
             filled = np.flatnonzero(sizes)
@@ -117,12 +118,25 @@ def signatures(documents: DataFrame) -> DataFrame:
             columns = [piece.column("doc_id"), pa.array(sizes)]
             if len(filled):
                 signed = sign([sets[i] for i in filled])
-                columns += [pa.array(signed["set_a"]).take(spots), pa.array(signed["set_b"]).take(spots), _lists(signed["bands"]).take(spots), _lists(signed["bits"]).take(spots)]
+                columns += [pa.array(signed["set_a"]).take(spots), pa.array(signed["set_b"]).take(spots), _lists(signed["bands"]).take(spots)]
             else:
-                columns += [pa.nulls(len(sets), t) for t in (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits"])
+                columns += [pa.nulls(len(sets), t) for t in (pa.int64(), pa.int64(), pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
+
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, bits array<long>")
+def sketches(texts: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and a ``sketch`` of many short minhashes for documents that have shingles."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text", _SCANNED):
+            sets = shingle_sets(piece.column("text"))
+            nibbles = (mix(minhashes(sets, SKETCH)) & np.uint64(15)).astype(np.uint8)
+            packed = np.ascontiguousarray(nibbles[:, ::2] << 4 | nibbles[:, 1::2]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), _lists(packed)], names=["doc_id", "n_shingles", "sketch"])
+
+    return texts.mapInArrow(run, "doc_id long, n_shingles long, sketch array<long>")
 
 
 def table_keys(representatives: DataFrame, scratch: Scratch) -> DataFrame:
@@ -134,11 +148,19 @@ def table_keys(representatives: DataFrame, scratch: Scratch) -> DataFrame:
     bands = representatives.select("doc_id", F.posexplode("bands").alias("band", "value"))
     shared = bands.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1").select("value")
     alive = bands.join(shared, "value").groupBy("doc_id").agg(F.collect_list(F.when(F.col("band") < BANDS, F.col("value"))).alias("one"), F.collect_list(F.when(F.col("band") >= BANDS, F.col("value"))).alias("two"))
-    keys = scratch.keep(alive.select("doc_id", F.explode("one").alias("first"), "two").select("doc_id", F.explode("two").alias("second"), "first").select("doc_id", F.xxhash64("first", "second").alias("key")))
-    groups = keys.groupBy("key").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    keys = alive.select("doc_id", F.explode("one").alias("first"), "two").select("doc_id", F.explode("two").alias("second"), "first")
+    keys = scratch.keep(keys.select("doc_id", F.xxhash64("first", "second").alias("key")))
+    groups = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     return keys.join(groups, "key")
 
 
+def with_centres(keys: DataFrame) -> DataFrame:
+    """Replace the group size ``n`` of each key by its ``centre``: the document whose groups are largest together."""
+    reach = keys.groupBy("doc_id").agg(F.sum("n").alias("reach"))
+    centres = keys.join(reach, "doc_id").groupBy("key").agg(F.max(F.struct("reach", (-F.col("doc_id")).alias("order"))).alias("top"))
+    return keys.drop("n").join(centres.select("key", (-F.col("top.order")).alias("centre")), "key")
+
+
 def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
 
@@ -166,26 +188,25 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     groups = signed.filter("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("rep"))
     representatives = scratch.keep(signed.join(groups.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
-    keys = scratch.keep(table_keys(representatives, scratch))
+    keys = scratch.keep(with_centres(scratch.keep(table_keys(representatives, scratch))))
     involved = keys.select("doc_id").distinct()
     texts = scratch.keep(documents.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    nearest = keys.filter("doc_id != least").groupBy(F.col("doc_id").alias("a")).agg(F.min("least").alias("b"))
+    votes = keys.filter("doc_id != centre").groupBy("doc_id", "centre").agg(F.count("*").alias("n"))
+    nearest = votes.groupBy(F.col("doc_id").alias("a")).agg((-F.max(F.struct("n", (-F.col("centre")).alias("order")))["order"]).alias("b"))
     links = scratch.keep(confirm(nearest, texts))
     found = connected_components(links, scratch)
 
-    sketch = representatives.select("doc_id", "n_shingles", "bits")
-    labels = sketch.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    labelled = keys.join(labels, "doc_id")
-    roots = labels.select(F.col("doc_id").alias("least"), F.col("component").alias("root"))
-    labelled = scratch.keep(labelled.join(roots, "least"))
-    strays = labelled.filter("component != root").select("key", *[F.col(c).alias(f"own_{c}") for c in ("doc_id", "n_shingles", "bits", "component")])
+    labels = texts.select("doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    roots = labels.select(F.col("doc_id").alias("centre"), F.col("component").alias("root"))
+    labelled = scratch.keep(keys.join(labels, "doc_id").join(roots, "centre").drop("centre"))
+    open_keys = labelled.filter("component != root").select("key").distinct()
+    members = scratch.keep(labelled.join(open_keys, "key", "left_semi").join(scratch.keep(sketches(texts)), "doc_id"))
+    strays = members.filter("component != root").select("key", *[F.col(c).alias(f"own_{c}") for c in ("doc_id", "n_shingles", "sketch", "component")])
     similar = (
         (F.col("component") != F.col("own_component"))
         & (100 * F.least("n_shingles", "own_n_shingles") >= SIMILARITY * F.greatest("n_shingles", "own_n_shingles"))
-        & (_agreeing(F.col("bits"), F.col("own_bits")) >= AGREEING_BITS)
+        & (_common(F.col("sketch"), F.col("own_sketch")) >= COMMON)
     )
-    open_keys = strays.select("key").distinct()
-    members = labelled.join(open_keys, "key", "left_semi")
     pairs = members.join(strays, (members["key"] == strays["key"]) & similar)
     pairs = pairs.select(F.greatest("doc_id", "own_doc_id").alias("a"), F.least("doc_id", "own_doc_id").alias("b")).distinct()
     more = scratch.keep(confirm(pairs, texts))
@@ -195,12 +216,16 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     result = same_set.join(final.withColumnRenamed("node", "rep"), "rep", "left")
     result = result.select("doc_id", "n_shingles", F.coalesce("component", "rep").alias("component_id"))
     result = scratch.keep(result.withColumn("kept", F.col("doc_id") == F.col("component_id")))
-    scratch.drop(signed, representatives, keys, texts, links, labelled, more)
+    scratch.drop(signed, representatives, keys, texts, links, labelled, members, more)
     return result
 
 
-def _agreeing(one: Column, two: Column) -> Column:
-    """The number of equal sketch bits."""
-    words = -(-2 * BANDS * ROWS // 64)
-    differing = sum((F.bit_count(one[i].bitwiseXOR(two[i])) for i in range(words)), F.lit(0))
-    return F.lit(2 * BANDS * ROWS) - differing
+def _common(one: Column, two: Column) -> Column:
+    """How many four-bit values two sketches have in common."""
+    differing = F.lit(0)
+    for i in range(SKETCH // 16):
+        bits = one[i].bitwiseXOR(two[i])
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2)).bitwiseAND(F.lit(0x1111111111111111))
+        differing += F.bit_count(bits)
+    return F.lit(SKETCH) - differing
