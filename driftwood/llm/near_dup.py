@@ -13,10 +13,11 @@ every pair of a band of the first with one of the second forms a table key, so
 4. Each key has a centre: of its documents, the one that shares most with
    others. Each document is compared with the centre that most of its keys
    name. Copies of one original meet it here, without listing pairs among them.
-5. Where a table key still joins documents of different components, the
-   documents outside the component of its centre are compared with all
-   members, if set sizes and larger sketches, made for documents with table
-   keys only, allow the similarity at all.
+5. Where a band still joins documents of different components, the documents
+   outside its largest component are compared with all others there, if they
+   share a table key and if set sizes and larger sketches, made for documents
+   with table keys only, allow the similarity at all. Each pair comes up once,
+   at the first band it shares.
 
 Comparisons use the full shingle sets of both texts. There is no limit on
 partners, key groups or components.
@@ -29,6 +30,8 @@ judged. Repeated rows (same ``doc_id``) count as one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -180,6 +183,27 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def open_pairs(members: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) that share a table key, may be similar enough, and are not in one component yet."""
+    rows = members.select("*", F.posexplode(F.slice("bands", 1, BANDS)).alias("band", "value"))
+    tally = rows.groupBy("value", "component").agg(F.count("*").alias("n")).groupBy("value")
+    tally = tally.agg(F.count("*").alias("components"), F.max(F.struct("n", "component"))["component"].alias("largest")).filter("components > 1")
+    rows = rows.join(tally.select("value", "largest"), "value").withColumn("stray", F.col("component") != F.col("largest"))
+    own = rows.filter("stray").select("value", *[F.col(c).alias(f"own_{c}") for c in ("doc_id", "component", "n_shingles", "sketch", "bands")])
+    equal = [F.col("bands")[i] == F.col("own_bands")[i] for i in range(2 * BANDS)]
+    first = F.coalesce(*[F.when(equal[i], i) for i in range(BANDS)])
+    similar = (
+        (F.col("component") != F.col("own_component"))
+        & (~F.col("stray") | (F.col("doc_id") < F.col("own_doc_id")))
+        & (100 * F.least("n_shingles", "own_n_shingles") >= SIMILARITY * F.greatest("n_shingles", "own_n_shingles"))
+        & (first == F.col("band"))
+        & reduce(or_, equal[BANDS:])
+        & (_common(F.col("sketch"), F.col("own_sketch")) >= COMMON)
+    )
+    pairs = rows.join(own, (rows["value"] == own["value"]) & similar)
+    return pairs.select(F.greatest("doc_id", "own_doc_id").alias("a"), F.least("doc_id", "own_doc_id").alias("b"))
+
+
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (smallest id reachable over links) and ``kept`` for each document."""
     scratch = Scratch(documents.sparkSession, "near_duplicates")
@@ -197,18 +221,8 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     found = connected_components(links, scratch)
 
     labels = texts.select("doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    roots = labels.select(F.col("doc_id").alias("centre"), F.col("component").alias("root"))
-    labelled = scratch.keep(keys.join(labels, "doc_id").join(roots, "centre").drop("centre"))
-    open_keys = labelled.filter("component != root").select("key").distinct()
-    members = scratch.keep(labelled.join(open_keys, "key", "left_semi").join(scratch.keep(sketches(texts)), "doc_id"))
-    strays = members.filter("component != root").select("key", *[F.col(c).alias(f"own_{c}") for c in ("doc_id", "n_shingles", "sketch", "component")])
-    similar = (
-        (F.col("component") != F.col("own_component"))
-        & (100 * F.least("n_shingles", "own_n_shingles") >= SIMILARITY * F.greatest("n_shingles", "own_n_shingles"))
-        & (_common(F.col("sketch"), F.col("own_sketch")) >= COMMON)
-    )
-    pairs = members.join(strays, (members["key"] == strays["key"]) & similar)
-    pairs = pairs.select(F.greatest("doc_id", "own_doc_id").alias("a"), F.least("doc_id", "own_doc_id").alias("b")).distinct()
+    members = scratch.keep(labels.join(sketches(texts), "doc_id").join(representatives.select("doc_id", "bands"), "doc_id"))
+    pairs = open_pairs(members)
     more = scratch.keep(confirm(pairs, texts))
     final = connected_components(links.union(more), scratch)
 
@@ -216,7 +230,7 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     result = same_set.join(final.withColumnRenamed("node", "rep"), "rep", "left")
     result = result.select("doc_id", "n_shingles", F.coalesce("component", "rep").alias("component_id"))
     result = scratch.keep(result.withColumn("kept", F.col("doc_id") == F.col("component_id")))
-    scratch.drop(signed, representatives, keys, texts, links, labelled, members, more)
+    scratch.drop(signed, representatives, keys, texts, links, members, more)
     return result
 
 
