@@ -6,9 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def json_object(c: Column) -> Column:
+    """JSON text as a variant if it is exactly one object; NULL for anything else.
+
+    The text is parsed as the only element of an array, which refuses text
+    after the object, several objects in a row and single quotes.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    only = F.try_variant_get(wrapped, "$[0]", "variant")
+    more = F.try_variant_get(wrapped, "$[1]", "variant")
+    return F.when(F.schema_of_variant(only).startswith("OBJECT") & more.isNull(), only)
+
+
 def json_field(c: Column, key: str) -> Column:
-    """Top-level ``key`` of JSON object text, as text; NULL when absent or not JSON."""
-    return F.get_json_object(c, f"$.{key}")
+    """Top-level ``key`` of JSON object text, as text; NULL when absent or not one JSON object."""
+    return F.try_variant_get(json_object(c), f"$.{key}", "string")
 
 
 def to_json_text(c: Column) -> Column:

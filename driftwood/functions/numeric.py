@@ -13,9 +13,10 @@ DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def parse_decimal_number(c: Column) -> Column:
-    """Text to double, surrounding spaces ignored; NULL for anything else."""
+    """Text to double, surrounding spaces ignored; NULL for anything else, also if too large for a double."""
     stripped = strip_space(c)
-    return F.when(stripped.rlike(DECIMAL_NUMBER), stripped.try_cast("double"))
+    number = stripped.try_cast("double")
+    return F.when(stripped.rlike(DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
 def round_half_up(c: Column, scale: int = 2) -> Column:

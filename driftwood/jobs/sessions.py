@@ -144,7 +144,7 @@ def _warehouse(spark: SparkSession, tables_dir: str, job: str) -> SessionWarehou
 
 
 def _clock() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def replicate_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,13 +2,11 @@
 
 Exact quantiles first count rows per distinct value (a distributed,
 partially aggregated group-by, so a value held by a third of all rows is
-one count). When the distinct values are few (checked, at most
-``SMALL_DOMAIN``) one weighted percentile merges them in a single task.
-Beyond that bound the ranks are found by a distributed prefix sum: the
-value counts are range-partitioned, each partition's total is summed, and
-a running sum inside each partition (offset by the totals of the earlier
-partitions) locates the rows at the target ranks; only those few rows and
-one total per partition reach the driver. The approximate form uses
+one count). The ranks are then found by a distributed prefix sum, at every
+size: the value counts are range-partitioned, each partition's total is
+summed, and only the partitions that hold a wanted rank are read again, with
+a running sum inside each. One total per partition and a few values reach the
+driver. The approximate form uses
 Spark's quantile sketch with a bounded rank error.
 """
 
@@ -23,16 +21,12 @@ from pyspark.sql import functions as F
 
 from driftwood import runtime
 
-# Most distinct values merged in one task by the weighted percentile.
-SMALL_DOMAIN = 1_000_000
-
-
 def _interpolate(n: int, q: float, value_at) -> float | None:
     if n == 0:
         return None
     pos = q * (n - 1)
     lo, hi = math.floor(pos), math.ceil(pos)
-    if lo == hi:
+    if value_at(lo) == value_at(hi):
         return value_at(lo)
     return (hi - pos) * value_at(lo) + (pos - lo) * value_at(hi)
 
@@ -45,11 +39,12 @@ def _values_at_ranks(freq: DataFrame, ranks: set[int]) -> dict[int, float]:
     totals = sorted((r["part"], r["total"]) for r in ranged.groupBy("part").agg(F.sum("w").alias("total")).collect())
     offsets, running = {}, 0
     for part, total in totals:
-        offsets[part] = running
+        if any(running <= r < running + total for r in ranks):
+            offsets[part] = running
         running += total
-    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
+    before = F.coalesce(*[F.when(F.col("part") == part, F.lit(offset)) for part, offset in offsets.items()])
     cum = F.sum("w").over(Window.partitionBy("part").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
-    located = ranged.select("v", "w", (cum + offset_map[F.col("part")]).alias("end"))
+    located = ranged.filter(F.col("part").isin(list(offsets))).select("v", "w", (cum + before).alias("end"))
     hit = F.lit(False)
     for r in ranks:
         hit = hit | ((F.col("end") - F.col("w") <= r) & (F.lit(r) < F.col("end")))
@@ -75,13 +70,10 @@ def exact_quantiles(df: DataFrame, column: str, qs: Sequence[float]) -> DataFram
     vals = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
     staged = f"{runtime.run_dir(spark, 'quantiles')}/{uuid.uuid4().hex}"
     freq = runtime.cut_lineage(vals.groupBy("v").agg(F.count(F.lit(1)).alias("w")), staged)
-    stats = freq.agg(F.count(F.lit(1)).alias("d"), F.coalesce(F.sum("w"), F.lit(0)).alias("n")).first()
-    n, distinct = int(stats["n"]), int(stats["d"])
+    n = int(freq.agg(F.coalesce(F.sum("w"), F.lit(0))).first()[0])
     schema = "n bigint, " + ", ".join(f"q_{i} double" for i in range(len(qs)))
     if n == 0:
         row = (0, *[None] * len(qs))
-    elif distinct <= SMALL_DOMAIN:
-        row = (n, *freq.agg(F.percentile("v", qs, F.col("w")).alias("_q")).first()["_q"])
     else:
         ranks = {r for q in qs for r in {math.floor(q * (n - 1)), math.ceil(q * (n - 1))}}
         at = _values_at_ranks(freq, ranks)

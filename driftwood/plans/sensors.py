@@ -66,9 +66,16 @@ def clean_readings(readings: DataFrame, formats: Sequence[str] = NOTED_DATE_FORM
 
 
 def daily_stats(clean: DataFrame) -> DataFrame:
-    """Per date: unrounded mean, extremes and count of temperatures."""
+    """Per date: unrounded mean, extremes and count of temperatures.
+
+    The mean comes from an exact decimal sum, so equal means are equal numbers
+    whatever the order of the rows; readings that have more than six decimals
+    or are too large for one are averaged as doubles.
+    """
+    exact = F.col("temp").try_cast("decimal(18,6)")
+    mean = (F.sum(exact).cast("decimal(24,6)") / F.count("temp").cast("decimal(10,0)")).cast("double")
     return clean.groupBy("date").agg(
-        F.avg("temp").alias("avg_temp"),
+        F.when(F.count_if(exact.cast("double") == F.col("temp")) == F.count("temp"), mean).otherwise(F.avg("temp")).alias("avg_temp"),
         F.min("temp").alias("min_temp"),
         F.max("temp").alias("max_temp"),
         F.count(F.lit(1)).alias("cnt"),

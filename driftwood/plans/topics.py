@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftwood.functions.jsonfields import json_object
 from driftwood.operators.dedup import latest_per_key
 
 # Event fields and their types, in payload order.
@@ -23,7 +24,7 @@ EVENT_SCHEMA = "kafka_key string, event_id int, student string, course string, s
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 # Event time: date, 'T', time, optional fraction, then 'Z' or an offset.
-EVENT_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+EVENT_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _field_type(v: Column, name: str) -> Column:
@@ -40,7 +41,7 @@ def _typed_field(v: Column, name: str, kind: str) -> Column:
 def with_payload(records: DataFrame) -> DataFrame:
     """Adds ``line`` (value as UTF-8 text) and ``payload`` (parsed variant or NULL)."""
     return records.withColumn("line", F.col("value").cast("string")).withColumn(
-        "payload", F.try_parse_json(F.col("line")))
+        "payload", json_object(F.col("line")))
 
 
 def _event_columns(parsed: DataFrame, keep: tuple[str, ...]) -> DataFrame:

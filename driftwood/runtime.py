@@ -15,12 +15,14 @@ def configure(spark: SparkSession) -> SparkSession:
 
     Dates are UTC calendar dates, so the session zone is UTC. Adaptive
     execution re-plans joins and shuffle sizes from runtime statistics and
-    splits skewed shuffle partitions.
+    splits skewed shuffle partitions. JSON objects that repeat a key parse,
+    with the last value.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
@@ -58,29 +60,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster has cores over all cores.
-
-    A small table stored as one Parquet row group is read by one task, and
-    CPU-heavy parsing after it would run on one core. Such input is hashed
-    over all cores; a large table, whose scan already has more splits than
-    cores, is returned unchanged and costs no extra shuffle. Filters are
-    pushed below this shuffle by the optimizer, so it pays off for
-    projections and window inputs, not for filters.
-    """
-    from pyspark.sql import functions as F
-
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    if splits < cores:
-        return df.repartition(cores, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
-    return df
-
-
 def remove_staging(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this run created, once its contents are published.
 

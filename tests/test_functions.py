@@ -86,3 +86,20 @@ def test_numbers_labels_and_arrays(spark):
     arrs = spark.createDataFrame([(["b", None, "a", "b"],), (None,), ([],)], "v array<string>")
     assert [r[0] for r in arrs.select(clean_array(F.col("v"))).collect()] == [["b", "a"], [], []]
     assert [r[0] for r in arrs.select(join_array(F.col("v"))).collect()] == ["b, a, b", None, ""]
+
+
+def test_only_a_single_json_object_has_fields(spark):
+    from driftwood.functions.jsonfields import json_field
+
+    # Made-up device texts; only the first two are one JSON object.
+    texts = ['{"type":"mobile"}', ' {"type":"tv","type":"mobile"} ', '{"type":"mobile"} junk', "{'type':'mobile'}", '{"type":"mobile"}{}', '{"type":"mobile"},{}', '["type"]', "", None]
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    found = [row[0] for row in spark.createDataFrame([(t,) for t in texts], "d string").select(json_field(F.col("d"), "type")).collect()]
+    assert found == ["mobile", "mobile", *[None] * 7]
+
+
+def test_numbers_too_large_for_a_double_are_missing(spark):
+    from driftwood.functions.numeric import parse_decimal_number
+
+    rows = spark.createDataFrame([("1e999",), ("-1e999",), ("1e3",)], "t string")
+    assert [row[0] for row in rows.select(parse_decimal_number(F.col("t"))).collect()] == [None, None, 1000.0]

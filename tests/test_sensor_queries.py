@@ -86,22 +86,25 @@ def test_guessed_dates_reads_month_first(spark):
     assert sensors.guess_date_format(log) == "MM-dd-yyyy HH:mm"
 
 
-def test_prefix_sum_quantiles_match_weighted_percentile(spark, monkeypatch):
+def test_equal_neighbours_are_the_bound_itself(spark):
     from driftwood.operators import quantiles
-    # Made-up values with many repeats and a hot value holding a third of the rows.
-    df = spark.range(0, 30000).select(
-        F.when(F.col("id") % 3 == 0, F.lit(42.0)).otherwise((F.col("id") * 7 % 1013).cast("double") / 10)
-        .alias("temp"))
-    small = quantiles.exact_quantiles(df, "temp", [0.05, 0.5, 0.95]).first()
-    monkeypatch.setattr(quantiles, "SMALL_DOMAIN", 10)
-    large = quantiles.exact_quantiles(df, "temp", [0.05, 0.5, 0.95]).first()
-    assert large["n"] == small["n"] == 30000
-    for i in range(3):
-        assert abs(large[f"q_{i}"] - small[f"q_{i}"]) < 1e-9
-    temps = sorted(r["temp"] for r in df.collect())
-    pos = 0.05 * (len(temps) - 1)
-    lo = int(pos)
-    assert abs(small["q_0"] - (temps[lo] + (pos - lo) * (temps[lo + 1] - temps[lo]))) < 1e-9
+
+    # Made-up readings: 60 of 103 are the 5th percentile and must not count as above it.
+    values = [18.7] * 60 + [19.0 + i / 10 for i in range(37)] + [30.0] * 6
+    df = spark.createDataFrame([(v,) for v in values], "temp double")
+    bounds = quantiles.exact_quantiles(df, "temp", [0.05, 0.95])
+    assert bounds.first()["q_0"] == 18.7
+    assert quantiles.strictly_between(df, "temp", bounds, "q_0", "q_1").count() == 37
+
+
+def test_equal_means_rank_the_earlier_day_first(spark):
+    from driftwood.plans import sensors
+
+    # Made-up days whose means are equal although sums of doubles differ.
+    rows = [("2025-01-01", t) for t in (0.3, 0.2, 0.1)] + [("2025-01-02", t) for t in (0.1, 0.2, 0.3)] + [("2025-01-03", 0.2)]
+    days = spark.createDataFrame(rows, "date string, temp double").coalesce(1)
+    ranked = sensors.extreme_days(sensors.daily_stats(days), 3).filter("kind = 'hot'").orderBy("rank")
+    assert [row["date"] for row in ranked.collect()] == ["2025-01-01", "2025-01-02", "2025-01-03"]
 
 
 def test_quantiles_of_nothing_are_null(spark):
