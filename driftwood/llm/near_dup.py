@@ -31,7 +31,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +54,8 @@ BANDS, ROWS = 16, 3
 SKETCH, COMMON = 512, 352
 _SCANNED = 1 << 18
 _PAIR_ROWS = 256
+#: Documents in a slice of a band, on average.
+_SLICE = 256
 
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
@@ -164,6 +166,13 @@ def with_centres(keys: DataFrame) -> DataFrame:
     return keys.drop("n").join(centres.select("key", (-F.col("top.order")).alias("centre")), "key")
 
 
+def _sets_by_id(batch: pa.RecordBatch, doc_id: str, text: str) -> list[np.ndarray]:
+    """The shingle set of each row's text, computed once for rows of the same document."""
+    _, first, place = np.unique(batch.column(doc_id).to_numpy(), return_index=True, return_inverse=True)
+    sets = shingle_sets(batch.column(text).take(pa.array(first)))
+    return [sets[i] for i in place]
+
+
 def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
 
@@ -171,7 +180,7 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, _PAIR_ROWS):
                 part = batch.slice(start, _PAIR_ROWS)
-                rows = zip(shingle_sets(part.column("text_a")), shingle_sets(part.column("text_b")), strict=True)
+                rows = zip(_sets_by_id(part, "a", "text_a"), _sets_by_id(part, "b", "text_b"), strict=True)
                 linked = []
                 for one, two in rows:
                     shared = len(np.intersect1d(one, two, assume_unique=True))
@@ -184,29 +193,42 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def open_pairs(members: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) that share a table key, may be similar enough, and are not in one component yet."""
+    """The pairs (``a``, ``b``) that share a table key, may be similar enough, and are not in one component yet.
+
+    The documents of a band, and those outside its largest component, are cut
+    into slices of about ``_SLICE``. Each pair of slices is joined by itself, so
+    a band that very many documents share is spread over many tasks.
+    """
     rows = members.select("*", F.posexplode(F.slice("bands", 1, BANDS)).alias("band", "value"))
     tally = rows.groupBy("value", "component").agg(F.count("*").alias("n")).groupBy("value")
-    tally = tally.agg(F.count("*").alias("components"), F.max(F.struct("n", "component"))["component"].alias("largest")).filter("components > 1")
-    rows = rows.join(tally.select("value", "largest"), "value").withColumn("stray", F.col("component") != F.col("largest"))
-    own = rows.filter("stray").select("value", *[F.col(c).alias(f"own_{c}") for c in ("doc_id", "component", "n_shingles", "sketch", "bands")])
+    tally = tally.agg(F.count("*").alias("components"), F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("largest")).filter("components > 1")
+    slices = tally.select("value", F.col("largest.component").alias("largest"), F.ceil(F.col("n") / _SLICE).alias("slices"), F.ceil((F.col("n") - F.col("largest.n")) / _SLICE).alias("own_slices"))
+    rows = rows.join(slices, "value").withColumn("stray", F.col("component") != F.col("largest"))
+    place, own_place = [F.pmod(F.xxhash64("doc_id"), F.col(c)) for c in ("slices", "own_slices")]
+    own = rows.filter("stray").withColumn("own_slice", own_place).withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
+    own = own.select("value", "slice", "own_slice", *[F.col(c).alias(f"own_{c}") for c in ("doc_id", "component", "n_shingles", "sketch", "bands")])
+    rows = rows.withColumn("slice", place).withColumn("own_slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("own_slices") - 1)))
     equal = [F.col("bands")[i] == F.col("own_bands")[i] for i in range(2 * BANDS)]
     first = F.coalesce(*[F.when(equal[i], i) for i in range(BANDS)])
     similar = (
         (F.col("component") != F.col("own_component"))
         & (~F.col("stray") | (F.col("doc_id") < F.col("own_doc_id")))
         & (100 * F.least("n_shingles", "own_n_shingles") >= SIMILARITY * F.greatest("n_shingles", "own_n_shingles"))
+        & (_common(F.col("sketch"), F.col("own_sketch")) >= COMMON)
         & (first == F.col("band"))
         & reduce(or_, equal[BANDS:])
-        & (_common(F.col("sketch"), F.col("own_sketch")) >= COMMON)
     )
-    pairs = rows.join(own, (rows["value"] == own["value"]) & similar)
+    same_block = reduce(and_, [rows[c] == own[c] for c in ("value", "slice", "own_slice")])
+    pairs = rows.join(own, same_block & similar)
     return pairs.select(F.greatest("doc_id", "own_doc_id").alias("a"), F.least("doc_id", "own_doc_id").alias("b"))
 
 
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (smallest id reachable over links) and ``kept`` for each document."""
     scratch = Scratch(documents.sparkSession, "near_duplicates")
+    # The JVM never compiles methods of more bytecode than this, such as the comparison of
+    # sketches in one generated method; Spark then splits it into smaller ones.
+    documents.sparkSession.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
     documents = documents.filter(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     signed = scratch.keep(signatures(documents))
     groups = signed.filter("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("rep"))
@@ -224,7 +246,7 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     members = scratch.keep(labels.join(sketches(texts), "doc_id").join(representatives.select("doc_id", "bands"), "doc_id"))
     pairs = open_pairs(members)
     more = scratch.keep(confirm(pairs, texts))
-    final = connected_components(links.union(more), scratch)
+    final = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more), scratch)
 
     same_set = signed.join(groups, ["set_a", "set_b", "n_shingles"], "left").select("doc_id", "n_shingles", F.coalesce("rep", "doc_id").alias("rep"))
     result = same_set.join(final.withColumnRenamed("node", "rep"), "rep", "left")
