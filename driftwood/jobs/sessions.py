@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftwood import runtime
 from driftwood.operators import audit
@@ -154,6 +155,25 @@ def replicate_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.table().select(*sessions.STORED_COLUMNS)
 
 
+def strict_session_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load only if every time text parses; report bad times, rows written and the table's size."""
+    docs, stored = _docs(spark, tables_dir), _stored(spark, tables_dir)
+    bad = sessions.unparseable_times(docs).count()
+    if bad:
+        written, rows = 0, stored.count()
+    else:
+        wh, clock = _warehouse(spark, tables_dir, "strict_session_load"), _clock()
+        wh.load(docs, clock, strict=True)
+        written, rows = wh.table().agg(F.count_if(F.col("loaded_at") == F.lit(clock)), F.count("*")).first()
+    return spark.createDataFrame([(bad, bad == 0, written, rows)],
+                                 "bad_times bigint, loaded boolean, rows_written bigint, table_rows bigint")
+
+
+def purchase_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each day's sessions get from browsing to paying."""
+    return marts.purchase_funnel(_stored(spark, tables_dir))
+
+
 def session_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents read, valid and kept; stored rows inserted, updated and untouched."""
     return SessionWarehouse.load_counts(_docs(spark, tables_dir), _stored(spark, tables_dir))

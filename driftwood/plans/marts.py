@@ -143,6 +143,28 @@ def approx_daily_active_users(sessions: DataFrame) -> DataFrame:
     )
 
 
+def purchase_funnel(sessions: DataFrame) -> DataFrame:
+    """Sessions per day that reach each step: browse, view an item, open the basket, pay.
+
+    A session reaches a step if its pages hold all steps up to it in order,
+    with any other pages between them. Sessions without pages count as well.
+    """
+    def advance(step: Column, page: Column) -> Column:
+        wanted = (
+            F.when(step == 0, page == "/browse").when(step == 1, page.startswith("/item/"))
+            .when(step == 2, page == "/basket").when(step == 3, page == "/pay")
+        )
+        return F.when(wanted, step + 1).otherwise(step)
+
+    reached = F.coalesce(F.aggregate("pages_visited", F.lit(0), advance), F.lit(0))
+    steps = sessions.select(activity_date(F.col("start_time")).alias("activity_date"), reached.alias("reached"))
+    names = ("browsed", "viewed_item", "used_basket", "paid")
+    return steps.groupBy("activity_date").agg(
+        F.count("*").alias("sessions"),
+        *[F.count_if(F.col("reached") >= i).alias(name) for i, name in enumerate(names, 1)],
+    )
+
+
 def daily_reconciliation(activity: DataFrame, popularity: DataFrame) -> DataFrame:
     """Per date, page and action totals of both marts and whether they agree."""
     a = activity.groupBy("activity_date").agg(

@@ -6,16 +6,16 @@ Layout under one root folder::
     marts/user_activity_daily/activity_date=.../
     marts/page_action_popularity_daily/
     staging/<run>/                            batch and merged rows of a load
+    publishes/                                log of started and finished publishes
 
 A load never overwrites files it is still reading: the cleaned batch and
 the merged rows of the touched dates are written to a fresh staging folder
 first, and only then do they replace the touched date partitions (dynamic
-partition overwrite). Partitions of other dates keep their files. A load
-stopped part-way can be rerun from the start: the merge of a partition
-that was already replaced yields the same rows again, so the result is that
-of one uninterrupted load, apart from ``loaded_at``. There is one writer at
-a time and no atomic switch for readers across partitions; a transactional
-table format is the tool when that is needed.
+partition overwrite). Partitions of other dates keep their files. The log
+names the merged rows before the first partition is replaced. After a stop in
+the middle, when a date's old files may be gone and its new ones not yet in
+place, the table refuses to be read, and the next load first publishes those
+merged rows again. There is one writer at a time.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,10 @@ class EmptySourceError(RuntimeError):
     """The source collection holds no documents."""
 
 
+class UnfinishedPublishError(RuntimeError):
+    """A load stopped while it replaced partitions; the next load completes them."""
+
+
 def start_date(c: str = "start_time"):
     return F.to_date(F.col(c))
 
@@ -55,6 +60,7 @@ class SessionWarehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.table_path = f"{self.root}/stored_sessions"
+        self.log_path = f"{self.root}/publishes"
         self.activity_path = f"{self.root}/marts/user_activity_daily"
         self.popularity_path = f"{self.root}/marts/page_action_popularity_daily"
 
@@ -65,6 +71,8 @@ class SessionWarehouse:
         write_partitioned(rows, self.table_path, ["start_date"], only_touched=False)
 
     def table(self) -> DataFrame:
+        if self.unfinished_publishes():
+            raise UnfinishedPublishError(f"{self.table_path}: run finish_publishes or the next load first")
         return read_partitioned(self.spark, self.table_path)
 
     def rows_per_date(self) -> DataFrame:
@@ -101,21 +109,51 @@ class SessionWarehouse:
         """Replace the partitions ``merged`` holds rows for."""
         write_partitioned(merged, self.table_path, ["start_date"], only_touched=True)
 
-    def load(self, docs: DataFrame, clock: dt.datetime) -> DataFrame:
+    def log_publish(self, merged_path: str, done: bool) -> None:
+        """Record that the merged rows at ``merged_path`` start to be, or have been, published."""
+        row = self.spark.createDataFrame([(merged_path, done)], "merged_path string, done boolean")
+        row.coalesce(1).write.mode("append").parquet(self.log_path)
+
+    def unfinished_publishes(self) -> list[str]:
+        """Where the merged rows of publishes lie that started and did not finish."""
+        try:
+            log = self.spark.read.schema("merged_path string, done boolean").parquet(self.log_path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+        open_ones = log.groupBy("merged_path").agg(F.bool_or("done").alias("done")).filter("NOT done")
+        return [r["merged_path"] for r in open_ones.collect()]
+
+    def finish_publishes(self) -> None:
+        """Publish again what an earlier load left half published."""
+        for merged_path in self.unfinished_publishes():
+            self.publish(self.spark.read.parquet(merged_path))
+            self.log_publish(merged_path, done=True)
+
+    def load(self, docs: DataFrame, clock: dt.datetime, strict: bool = False) -> DataFrame:
         """Upsert the cleaned documents on (session_id, start_time).
 
         Fails before loading when ``docs`` is empty. Touched and inserted
         rows get ``loaded_at = clock``; nothing is deleted; an empty batch
-        changes nothing. Returns the touched start dates.
+        changes nothing. With ``strict``, a single time text that does not
+        parse fails the load before anything is written. Returns the touched
+        start dates.
         """
         if docs.isEmpty():
             raise EmptySourceError("session documents are empty; nothing to load")
+        if strict:
+            sessions.require_parseable_times(docs)
+        self.finish_publishes()
         staging = f"{self.root}/staging/{uuid.uuid4().hex}"
         # One row per session_id by construction, so the upsert key is unique.
         batch = self.stage_batch(docs, staging)
         dates = partition_values(batch, "start_date")
         if dates:
-            self.publish(self.stage_merge(batch, clock, staging, dates))
+            merged = self.stage_merge(batch, clock, staging, dates)
+            self.log_publish(f"{staging}/merged", done=False)
+            self.publish(merged)
+            self.log_publish(f"{staging}/merged", done=True)
         remove_staging(self.spark, staging)
         return self.spark.createDataFrame([(d,) for d in dates], "start_date date")
 
