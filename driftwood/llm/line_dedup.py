@@ -1,17 +1,17 @@
 """Line deduplication by overlapping windows of three lines.
 
-A window is three consecutive lines of a document (split at line feeds). A
+A window is three consecutive lines of a document that are not blank (split at
+line feeds). A
 window that occurs more than once in the corpus is kept where it occurs first
 (smallest ``doc_id``, then smallest position); every later occurrence covers
-its three lines, and covered lines are removed. Overlapping occurrences merge,
+its three lines and the blank ones between them, and covered lines are removed. Overlapping occurrences merge,
 so a long repeated passage goes as a whole while single lines that documents
 happen to share stay.
 
-Documents of fewer than three lines have no window and stay as they are, as do
+Documents of fewer than three such lines have no window and stay as they are, as do
 null and empty texts and rows without ``doc_id``. A document whose lines are
 all covered keeps its row with an empty text. Repeated rows (same ``doc_id``)
-count as one document and are treated alike. Windows of nothing but white
-space never count.
+count as one document and are treated alike.
 """
 
 from __future__ import annotations
@@ -22,18 +22,22 @@ from pyspark.sql import functions as F
 WINDOW_LINES = 3
 
 
+def _is_filled(line: Column) -> Column:
+    return F.trim(line) != ""
+
+
+def _keys(window: str) -> list[Column]:
+    return [F.xxhash64(window).alias("key_a"), F.xxhash64(F.lit(1), window).alias("key_b")]
+
+
 def line_windows(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per window: ``doc_id``, position of its first line, and a 128-bit key of its lines."""
-    lines = documents.filter(F.col(doc_id).isNotNull()).select(
-        F.col(doc_id).alias("doc_id"),
-        F.transform(F.split(F.col(text), "\n", -1), lambda line: F.when(F.trim(line) != "", F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b")))).alias("lines"),
-    )
+    """One row per line window: ``doc_id``, number of its first line among those not blank, and a 128-bit key."""
+    lines = documents.filter(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.filter(F.split(F.col(text), "\n", -1), _is_filled).alias("lines"))
     windows = lines.filter(F.size("lines") >= WINDOW_LINES).select(
         "doc_id",
         F.posexplode(F.transform(F.sequence(F.lit(1), F.size("lines") - (WINDOW_LINES - 1)), lambda i: F.slice("lines", i, WINDOW_LINES))).alias("pos", "window"),
     )
-    filled = windows.filter(F.exists("window", lambda line: line.isNotNull()))
-    return filled.select("doc_id", "pos", F.xxhash64("window.a").alias("key_a"), F.xxhash64("window.b").alias("key_b"))
+    return windows.select("doc_id", "pos", *_keys("window"))
 
 
 def later_occurrences(windows: DataFrame) -> DataFrame:
@@ -51,8 +55,9 @@ def later_occurrences(windows: DataFrame) -> DataFrame:
 
 
 def _covered(later: Column, lines: Column) -> Column:
-    """The positions of all lines that the windows starting at ``later`` cover."""
-    return F.array_distinct(F.flatten(F.transform(later, lambda p: F.sequence(p, F.least(p + WINDOW_LINES - 1, F.size(lines) - 1)))))
+    """The positions of all lines that the windows ``later`` cover."""
+    filled = F.filter(F.transform(lines, lambda line, i: F.when(_is_filled(line), i)), lambda i: i.isNotNull())
+    return F.array_distinct(F.flatten(F.transform(later, lambda p: F.sequence(F.get(filled, p), F.get(filled, p + (WINDOW_LINES - 1))))))
 
 
 def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", removed: str | None = None) -> DataFrame:

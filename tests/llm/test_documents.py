@@ -60,6 +60,13 @@ def test_later_windows_go_and_shared_single_lines_stay(spark):
     assert {row["doc_id"]: row["value"] for row in found}[2] == [1, 2, 3]
 
 
+def test_blank_lines_are_no_part_of_line_windows(spark):
+    rows = [(1, "A\n\n\nX\n\nB"), (2, "C\n\nX\n\nD"), (3, "k\n\nl\nm"), (4, "n\nk\nl\n\n\nm\no")]
+    documents = spark.createDataFrame([(*row, "x") for row in rows], DOCUMENTS)
+    found = {row["doc_id"]: (row["text"], row["value"]) for row in line_dedup.remove_repeated_lines(documents, removed="value").collect()}
+    assert found == {1: (rows[0][1], []), 2: (rows[1][1], []), 3: (rows[2][1], []), 4: ("n\no", [1, 2, 3, 4, 5])}
+
+
 def test_leaks_are_found_word_for_word_and_changed(spark):
     draw = random.Random(4)
     items = [(i, " ".join(_words(draw, 30))) for i in range(20)]
