@@ -1,17 +1,26 @@
-"""Line deduplication by overlapping windows of three lines.
+"""Removal of passages that stood earlier in the corpus, by overlapping windows.
 
-A window is three consecutive lines of a document that are not blank (split at
-line feeds). A
-window that occurs more than once in the corpus is kept where it occurs first
+Two kinds of windows are compared. A line window is three consecutive lines
+that are not blank (split at line feeds). A text window is ``WINDOW_BYTES`` of
+UTF-8, about 25 words, wherever it stands in its lines; it finds passages that
+start or end inside a line or fill one long line.
+
+A window that occurs more than once in the corpus is kept where it occurs first
 (smallest ``doc_id``, then smallest position); every later occurrence covers
-its three lines and the blank ones between them, and covered lines are removed. Overlapping occurrences merge,
-so a long repeated passage goes as a whole while single lines that documents
-happen to share stay.
-
-Documents of fewer than three such lines have no window and stay as they are, as do
-null and empty texts and rows without ``doc_id``. A document whose lines are
-all covered keeps its row with an empty text. Repeated rows (same ``doc_id``)
-count as one document and are treated alike.
+its lines, with the blank ones between them, or its words, and what is covered
+is removed. Overlapping occurrences merge, so a long repeated passage goes as a
+whole while single short lines that documents happen to share stay. A text of
+at least ``WINDOW_BYTES`` that equals an earlier one goes entirely.
+
+Text windows start at word boundaries chosen by the bytes beside them, about
+every seventh, so equal passages have equal windows. A few words at either end
+of a repeated passage can therefore stay, and rarely one of about 50 words that
+has no such boundary in its first half. In scripts written without spaces every
+character counts as a word.
+
+Null and empty texts and rows without ``doc_id`` stay as they are. A document
+of which nothing is left keeps its row with an empty text. Repeated rows (same
+``doc_id``) count as one document and are treated alike.
 """
 
 from __future__ import annotations
@@ -20,6 +29,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_LINES = 3
+WINDOW_BYTES = 160
+
+# Patterns over the bytes of a text, each read as one Latin-1 character.
+_CHOSEN = "[" + "".join(f"\\x{byte:02x}" for byte in range(33, 256) if byte & 2) + "]"
+#: First bytes of Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
+_UNSPACED = r"(?:[\xe3-\xe9]|\xe0[\xb8-\xbb]|\xe1[\x80-\x82\x9e\x9f])"
+_START = rf"(?:(?<={_CHOSEN}[ \n])(?={_CHOSEN})|(?={_UNSPACED})(?<={_CHOSEN}{{2}}))"
+_WINDOW = rf"(?s)(?:\A|{_START})(?=(.{{{WINDOW_BYTES}}}))"
+#: The whole words at the start of a text that a window covers.
+_COVERED = rf"(?s)\A.{{0,{WINDOW_BYTES}}}(?:(?<=[ \n])|(?={_UNSPACED})|\z)"
+
+
+def _bytes(text: Column) -> Column:
+    return F.decode(text.cast("binary"), "ISO-8859-1")
 
 
 def _is_filled(line: Column) -> Column:
@@ -40,6 +63,14 @@ def line_windows(documents: DataFrame, doc_id: str = "doc_id", text: str = "text
     return windows.select("doc_id", "pos", *_keys("window"))
 
 
+def text_windows(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per text window: ``doc_id``, number of its start, and a 128-bit key; number 0 is the whole text."""
+    texts = documents.filter(F.col(doc_id).isNotNull() & (F.octet_length(text) >= WINDOW_BYTES)).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    spaced = _bytes(F.replace("text", F.lit("\n"), F.lit(" ")))
+    windows = F.concat(F.array("text"), F.regexp_extract_all(spaced, F.lit(_WINDOW), F.lit(1)))
+    return texts.filter(_is_filled(F.col("text"))).select("doc_id", F.posexplode(windows).alias("pos", "window")).select("doc_id", "pos", *_keys("window"))
+
+
 def later_occurrences(windows: DataFrame) -> DataFrame:
     """Per document the sorted positions of windows that occurred before it, or earlier in it.
 
@@ -48,31 +79,65 @@ def later_occurrences(windows: DataFrame) -> DataFrame:
     back to the occurrences is one that adaptive execution splits when skewed.
     """
     key = ["key_a", "key_b"]
-    first = windows.groupBy(*key).agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.max(F.struct("doc_id", "pos")).alias("last"))
-    repeated = first.filter(F.col("first") != F.col("last")).drop("last")
-    later = windows.join(repeated, key).filter(F.struct("doc_id", "pos") != F.col("first"))
+    first = windows.groupBy(*key).agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count(F.lit(1)).alias("n"))
+    repeated = first.filter("n > 1").drop("n")
+    later = windows.join(repeated, key).filter(F.struct("doc_id", "pos") > F.col("first"))
     return later.groupBy("doc_id").agg(F.sort_array(F.collect_set("pos")).alias("later"))
 
 
-def _covered(later: Column, lines: Column) -> Column:
-    """The positions of all lines that the windows ``later`` cover."""
-    filled = F.filter(F.transform(lines, lambda line, i: F.when(_is_filled(line), i)), lambda i: i.isNotNull())
+def _covered_lines(later: Column, filled: Column) -> Column:
+    """The positions of all lines that the line windows ``later`` cover; ``filled`` has those of the lines that are not blank."""
     return F.array_distinct(F.flatten(F.transform(later, lambda p: F.sequence(F.get(filled, p), F.get(filled, p + (WINDOW_LINES - 1))))))
 
 
+def _without_windows(later: Column, text: Column, parts: Column) -> Column:
+    """``text``, cut at the starts of windows into ``parts``, without the words that the text windows ``later`` cover; all line feeds stay."""
+    ends = F.concat(F.slice(later, 2, F.size(later)), F.array(F.size(parts) + 1))
+
+    def rest(start: Column, end: Column) -> Column:
+        own = F.array_join(F.slice(parts, start, end - start), "")
+        covered = F.regexp_extract(own, _COVERED, 0)
+        return F.concat(F.regexp_replace(covered, r"[^\n]+", ""), F.substr(own, F.length(covered) + 1))
+
+    kept = F.concat(F.array_join(F.slice(parts, 1, F.get(later, F.lit(0)) - 1), ""), F.array_join(F.zip_with(later, ends, rest), ""))
+    whole = F.regexp_replace(text, r"[^\n]+", "")
+    return F.when(F.get(later, F.lit(0)) == 0, whole).otherwise(F.decode(F.encode(kept, "ISO-8859-1"), "UTF-8"))
+
+
 def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", removed: str | None = None) -> DataFrame:
-    """``documents`` without the later occurrences of repeated three-line windows.
+    """``documents`` without the later occurrences of repeated windows.
 
     All columns stay. With ``removed``, a column of that name tells the
-    positions of the lines that went, replacing a column already so named.
+    positions of the lines that went as a whole, replacing a column already so
+    named; lines that lost only some words are not among them.
     """
-    later = later_occurrences(line_windows(documents, doc_id, text)).select(F.col("doc_id").alias("id"), "later")
+    none = F.lit(None).cast("array<int>")
+    by_line = later_occurrences(line_windows(documents, doc_id, text)).select("doc_id", F.col("later").alias("lines"), none.alias("windows"))
+    by_text = later_occurrences(text_windows(documents, doc_id, text)).select("doc_id", none.alias("lines"), F.col("later").alias("windows"))
+    later = by_line.union(by_text).groupBy(F.col("doc_id").alias("id")).agg(F.first("lines", True).alias("line_windows"), F.first("windows", True).alias("text_windows"))
     rows = documents.select(F.struct("*").alias("row"), F.col(doc_id).alias("own_id"))
     joined = rows.join(later, F.col("own_id") == F.col("id"), "left")
-    lines = F.split(F.col("row")[text], "\n", -1)
-    gone = F.when(F.col("later").isNotNull(), _covered(F.col("later"), lines))
-    marked = joined.select("row", gone.alias("gone"))
-    kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("gone", i)), "\n")
+    own = F.col("row")[text]
+    lines = F.split(own, "\n", -1)
+    filled = F.filter(F.transform(lines, lambda line, i: F.when(_is_filled(line), i)), lambda i: i.isNotNull())
+    # Columns of their own, so that they are computed once a text and not once a window.
+    parted = joined.select(
+        "row",
+        "id",
+        "line_windows",
+        "text_windows",
+        F.when(F.col("line_windows").isNotNull(), filled).alias("filled"),
+        F.when(F.col("text_windows").isNotNull(), F.split(_bytes(own), _START, -1)).alias("parts"),
+    )
+    rest = F.when(F.col("text_windows").isNotNull(), _without_windows(F.col("text_windows"), own, F.col("parts"))).otherwise(own)
+    covered = F.coalesce(_covered_lines(F.col("line_windows"), F.col("filled")), F.array().cast("array<int>"))
+    changed = F.col("id").isNotNull()
+    cut = parted.select("row", "id", covered.alias("covered"), F.when(changed, lines).alias("lines"), F.when(changed, F.split(rest, "\n", -1)).alias("rest"))
+    emptied = F.filter(F.transform(F.arrays_zip("lines", "rest"), lambda line, i: F.when(_is_filled(line["lines"]) & ~_is_filled(line["rest"]), i)), lambda i: i.isNotNull())
+    gone = F.when(F.col("id").isNotNull(), F.array_sort(F.array_union("covered", emptied)))
+    marked = cut.select("row", "rest", gone.alias("gone"))
+    kept = F.array_join(F.filter("rest", lambda line, i: ~F.array_contains("gone", i)), "\n")
+    kept = F.when(_is_filled(F.replace(kept, F.lit("\n"), F.lit(" "))), kept).otherwise("")
     row = F.col("row").withField(text, F.when(F.col("gone").isNull(), F.col("row")[text]).otherwise(kept))
     if removed:
         row = row.withField(removed, F.coalesce("gone", F.array().cast("array<int>")))

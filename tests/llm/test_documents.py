@@ -60,6 +60,20 @@ def test_later_windows_go_and_shared_single_lines_stay(spark):
     assert {row["doc_id"]: row["value"] for row in found}[2] == [1, 2, 3]
 
 
+def test_passages_inside_lines_go_and_the_text_beside_them_stays(spark):
+    draw = random.Random(8)
+    passage, own, other = (" ".join(_words(draw, n)) for n in (120, 60, 60))
+    chinese = "".join(chr(draw.randrange(0x4E00, 0x9FA5)) for _ in range(300))
+    wrapped = passage.replace(" ", "\n", 1)
+    rows = [(1, f"{own} {passage}"), (2, f"Début {other} {wrapped} Schluß"), (3, f"{own} {passage}"), (4, chinese), (5, f"前{chinese}後")]
+    documents = spark.createDataFrame([(*row, "x") for row in rows], DOCUMENTS)
+    texts = {row["doc_id"]: row["text"] for row in line_dedup.remove_repeated_lines(documents).collect()}
+    assert texts[1] == rows[0][1] and texts[3] == "" and texts[4] == chinese
+    assert texts[2].startswith(f"Début {other}") and texts[2].endswith(" Schluß")
+    assert len(texts[2].split()) < 60 + 2 + 50
+    assert texts[5][0] == "前" and texts[5][-1] == "後" and len(texts[5]) < 100
+
+
 def test_blank_lines_are_no_part_of_line_windows(spark):
     rows = [(1, "A\n\n\nX\n\nB"), (2, "C\n\nX\n\nD"), (3, "k\n\nl\nm"), (4, "n\nk\nl\n\n\nm\no")]
     documents = spark.createDataFrame([(*row, "x") for row in rows], DOCUMENTS)
