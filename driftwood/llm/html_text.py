@@ -11,7 +11,9 @@ belong to it, so short paragraphs and headings inside it stay.
 
 Elements that are a page's furniture by their tag, class, id or role
 (navigation, footers, adverts, forms, comments of readers and so on) take no
-part.
+part. A class or id does not count on an element that holds an article or, on
+pages without one, most of the text, as layout wrappers are named after what
+stands beside it.
 
 Character references are decoded, white space inside a block becomes one
 space, and blocks are joined by one space in page order. Null and empty pages,
@@ -67,12 +69,13 @@ _ARTICLES = frozenset(("article", "main"))
 class _Block:
     """A run of text: the tags above it, the elements they opened, and its pieces."""
 
-    __slots__ = ("path", "elements", "furniture", "pieces")
+    __slots__ = ("path", "elements", "furniture", "named", "pieces")
 
     def __init__(self, open_tags: list[_Open]) -> None:
         blocks = [x for x in open_tags if x.tag not in INLINE]
         self.path, self.elements = tuple(x.tag for x in blocks), tuple(x.number for x in blocks)
         self.furniture = bool(open_tags) and open_tags[-1].furniture
+        self.named = [x.number for x in open_tags if x.named]
         self.pieces: list[str] = []
 
 
@@ -81,6 +84,14 @@ class _Open(NamedTuple):
     number: int
     in_article: bool
     furniture: bool
+    named: bool
+
+
+def _has_furniture_name(attributes: str, kinds: tuple[str, ...]) -> bool:
+    for name, double, single, bare in _ATTRIBUTE.findall(attributes):
+        if name.lower() in kinds and not FURNITURE_NAMES.isdisjoint(_NAME_PARTS.split((double or single or bare).lower())):
+            return True
+    return False
 
 
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
@@ -88,10 +99,7 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or tag in ("html", "body", "article", "main"):
         return "hidden" in attributes.lower().split() if attributes else False
-    for name, double, single, bare in _ATTRIBUTE.findall(attributes):
-        if name.lower() in ("class", "id", "role") and not FURNITURE_NAMES.isdisjoint(_NAME_PARTS.split((double or single or bare).lower())):
-            return True
-    return False
+    return _has_furniture_name(attributes, ("role",))
 
 
 def text_blocks(page: str) -> list[_Block]:
@@ -99,6 +107,8 @@ def text_blocks(page: str) -> list[_Block]:
     blocks: list[_Block] = []
     open_tags: list[_Open] = []
     current: _Block | None = None
+    wrappers: set[int] = set()
+    has_article = False
     position, size = 0, len(page)
 
     def add(text: str) -> None:
@@ -126,7 +136,7 @@ def text_blocks(page: str) -> list[_Block]:
         if found[1]:
             for depth in range(len(open_tags) - 1, -1, -1):
                 if open_tags[depth].tag == tag:
-                    if open_tags[-1].furniture:
+                    if open_tags[-1].furniture or any(x.named for x in open_tags[depth:]):
                         current = None
                     del open_tags[depth:]
                     break
@@ -144,15 +154,35 @@ def text_blocks(page: str) -> list[_Block]:
                 break
             if above not in INLINE:
                 break
-        in_article, furniture = open_tags[-1][2:] if open_tags else (False, False)
+        in_article, furniture = open_tags[-1][2:4] if open_tags else (False, False)
         attributes = found[3]
         own = _is_furniture(tag, attributes, in_article)
-        if own:
+        names_furniture = bool(attributes) and _has_furniture_name(attributes, ("class", "id"))
+        if tag in _ARTICLES and not names_furniture and not furniture:
+            has_article = True
+            wrappers.update(x.number for x in open_tags if x.named)
+        named = names_furniture and tag not in ("html", "body", "article", "main", "header")
+        if own or named:
             current = None
-        open_tags.append(_Open(tag, position, in_article or tag in _ARTICLES, furniture or own))
+        open_tags.append(_Open(tag, position, in_article or tag in _ARTICLES, furniture or own, named))
+    _mark_named(blocks, wrappers, has_article)
     return blocks
 
 
+def _mark_named(blocks: list[_Block], wrappers: set[int], has_article: bool) -> None:
+    """Mark the blocks in elements named as furniture, but for ``wrappers`` and, without an article, elements with most of the text."""
+    sizes: dict[int, int] = defaultdict(int)
+    total = 0
+    for block in blocks:
+        if not block.furniture:
+            size = sum(len(piece.strip()) for piece in block.pieces)
+            total += size
+            for element in block.named:
+                sizes[element] += size
+    for block in blocks:
+        block.furniture = block.furniture or any(element not in wrappers and (has_article or 2 * sizes[element] <= total) for element in block.named)
+
+
 def path_ratios(blocks: list[tuple[_Block, str]]) -> list[float]:
     """The fused, smoothed ratio of each block: text and punctuation of its path for each block there."""
     totals: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])

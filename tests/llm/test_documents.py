@@ -130,6 +130,8 @@ def test_knn_join_equals_brute_force(spark):
         ("<p", "<p"),
         ("<nav>Menu</nav><article><h1>T &amp; t</h1><p>One,<b> two</b>.<p>Short<aside>no</aside></article><footer>no</footer>", "T & t One, two. Short"),
         ("<div class='cookie-notice'>no</div><main><p>Text, with a\n point.</p><section class='comments'><p>no</p></section></main><script>no</script>", "Text, with a point."),
+        ("<div class='site has-sidebar'><div class='sidebar'>no</div><article><header class='entry-header'><h1>T</h1></header><p>One, two.</p></article></div>", "T One, two."),
+        ("<div class='no-sidebar'><p>One, two, three.</p></div><div class='sidebar'>no</div>", "One, two, three."),
     ],
 )
 def test_main_text(page, text):
