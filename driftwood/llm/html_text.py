@@ -5,9 +5,11 @@ every path of the page the text length and the punctuation are added up over
 all its blocks. Articles put long, punctuated text under few paths; lists of
 links and notices spread short pieces over many. The two ratios are fused,
 smoothed over neighbouring blocks, and compared with a threshold taken from
-the page itself. The blocks above it mark the content: the innermost container
-that holds nearly all of their text is the article, and all of its blocks
-belong to it, so short paragraphs and headings inside it stay.
+the page itself. The blocks above it mark the content: the article or main
+element that holds all of them is the main text with all of its blocks, so short
+paragraphs and headings inside it stay. Without such an element every block
+that is not furniture belongs to the text, as introductions, lists and closing
+sections often stand beside the container of the long paragraphs.
 
 Elements that are a page's furniture by their tag, class, id or role
 (navigation, footers, adverts, forms, comments of readers and so on) take no
@@ -58,11 +60,9 @@ _PARAGRAPH_ENDS = frozenset(
 #: An open element that ends where one of these starts.
 _CLOSED_BY = {"p": _PARAGRAPH_ENDS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
-#: Part of the page's mean ratio that a content block needs, how many neighbours on each side smooth it,
-#: and the part of the content's text that its container holds.
-THRESHOLD, NEIGHBOURS, CONTAINED = 0.5, 1, 0.9
-#: Elements that can be the container of an article, and those that are one whatever they hold.
-_CONTAINERS = frozenset("html body div section article main center table tbody tr td".split())
+#: Part of the page's mean ratio that a content block needs, and how many neighbours on each side smooth it.
+THRESHOLD, NEIGHBOURS = 0.5, 1
+#: Elements that hold an article.
 _ARTICLES = frozenset(("article", "main"))
 
 
@@ -203,25 +203,9 @@ def content_blocks(blocks: list[tuple[_Block, str]]) -> list[str]:
         return []
     ratios = path_ratios(blocks)
     least = THRESHOLD * sum(ratios) / len(ratios)
-    content = [(block, len(text)) for (block, text), ratio in zip(blocks, ratios, strict=True) if ratio >= least]
-    wanted = CONTAINED * sum(size for _, size in content)
-    depth = 0
-    while True:
-        inside: dict[tuple[str, int], int] = defaultdict(int)
-        for block, size in content:
-            if len(block.path) > depth and block.path[depth] in _CONTAINERS:
-                inside[block.path[depth], block.elements[depth]] += size
-        (tag, element), size = max(inside.items(), key=lambda item: item[1], default=(("", 0), -1))
-        if size < wanted:
-            break
-        within = [(block, text) for block, text in blocks if len(block.path) > depth and block.elements[depth] == element]
-        if tag not in _ARTICLES and any(block.path[-1:] == ("h1",) for block, _ in blocks) and not any(block.path[-1:] == ("h1",) for block, _ in within):
-            break  # the headline stands beside the text
-        blocks, content = within, [(block, size) for block, size in content if len(block.path) > depth and block.elements[depth] == element]
-        depth += 1
-        if tag in _ARTICLES:
-            break
-    return [text for _, text in blocks]
+    content = [block for (block, _), ratio in zip(blocks, ratios, strict=True) if ratio >= least]
+    around = set.intersection(*({element for tag, element in zip(block.path, block.elements, strict=True) if tag in _ARTICLES} for block in content))
+    return [text for block, text in blocks if not around or min(around) in block.elements]
 
 
 def main_text(page: str | None) -> str:

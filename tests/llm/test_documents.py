@@ -132,6 +132,7 @@ def test_knn_join_equals_brute_force(spark):
         ("<div class='cookie-notice'>no</div><main><p>Text, with a\n point.</p><section class='comments'><p>no</p></section></main><script>no</script>", "Text, with a point."),
         ("<div class='site has-sidebar'><div class='sidebar'>no</div><article><header class='entry-header'><h1>T</h1></header><p>One, two.</p></article></div>", "T One, two."),
         ("<div class='no-sidebar'><p>One, two, three.</p></div><div class='sidebar'>no</div>", "One, two, three."),
+        (f"<div><p>Before.</p><div class='body'><p>{'One, two. ' * 40}</p></div><section><ul><li>a<li>b</ul></section><p>After.</p></div>", f"Before. {'One, two. ' * 40}a b After."),
     ],
 )
 def test_main_text(page, text):
