@@ -14,9 +14,11 @@ paraphrased, in two passes over all texts.
    subsequence of words with the whole item, and by an answer check: the end of
    the item, where a question carries its answer, must be there too.
 
-Terms are hashed words without their punctuation, in lower case for A-Z.
-Benchmark items of fewer than ``LEAST_WORDS`` words cannot be told from
-ordinary text and are not searched, nor are null ones. Null and empty
+Terms are hashed words without their punctuation, in lower case for A-Z; in
+scripts written without spaces every character is a word. Benchmark items of
+fewer than ``LEAST_WORDS`` words are too short to be recognised when reworded
+and are found by their exact sequence of words. Null items and those without
+words are not searched. Null and empty
 documents match nothing; rows without ``doc_id`` are not judged. Equal items
 are each reported.
 """
@@ -28,6 +30,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +49,7 @@ PASSAGES_PER_PASS = 4096
 _WINDOWS_AT_ONCE = 1024
 _GROUPS = 512
 
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 _PLAIN = LOWER.copy()
 _PLAIN[[c for c in range(128) if not chr(c).isalnum()]] = 32
 
@@ -53,6 +57,8 @@ _PLAIN[[c for c in range(128) if not chr(c).isalnum()]] = 32
 def term_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words of a text column, and the range of each row."""
     data, offsets = text_bytes(column)
+    if (data >= 0xE0).any():
+        data, offsets = text_bytes(pc.replace_substring_regex(column, _UNSPACED, r" \1 "))
     data = _PLAIN[data]
     starts, ends, ranges = word_spans(data, offsets)
     return hash_spans(data, starts, ends), ranges
@@ -114,6 +120,14 @@ def latent_space(sketch: np.ndarray, benchmark: np.ndarray) -> tuple[np.ndarray,
     return np.ascontiguousarray(latent, np.float32), weights
 
 
+@dataclass
+class ShortItems:
+    """Items of a benchmark that are searched word for word."""
+
+    ids: list
+    words: list[np.ndarray]
+
+
 @dataclass
 class Benchmark:
     """Items of a benchmark as words, and their passages as latent vectors."""
@@ -209,6 +223,32 @@ def search(words: np.ndarray, ranges: np.ndarray, latent: np.ndarray, weights: n
     return found
 
 
+def _sequences(words: np.ndarray, length: int) -> np.ndarray:
+    """One hash for every ``length`` consecutive words."""
+    count = max(0, len(words) - length + 1)
+    hashes = np.zeros(count, np.uint64)
+    for i in range(length):
+        hashes = mix(hashes * np.uint64(31) + words[i : i + count])
+    return hashes
+
+
+def search_short(words: np.ndarray, ranges: np.ndarray, items: list[np.ndarray]) -> dict[tuple[int, int], tuple[float, float, int]]:
+    """The same as ``search`` for items that must be there word for word."""
+    known: dict[int, dict[int, list[int]]] = {}
+    for i, own in enumerate(items):
+        known.setdefault(len(own), {}).setdefault(int(_sequences(own, len(own))[0]), []).append(i)
+    found: dict[tuple[int, int], tuple[float, float, int]] = {}
+    for length, keys in known.items():
+        hashes = _sequences(words, length)
+        at = np.flatnonzero(np.isin(hashes, np.array(list(keys), np.uint64)))
+        texts = np.searchsorted(ranges, at, "right") - 1
+        inside = at + length <= ranges[texts + 1]
+        for place, text in zip(at[inside].tolist(), texts[inside].tolist(), strict=True):
+            for item in keys[int(hashes[place])]:
+                found.setdefault((text, item), (1.0, 1.0, place - int(ranges[text])))
+    return found
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item: str = "text") -> DataFrame:
     """One row per document and benchmark item found in it.
 
@@ -231,7 +271,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             (latent, weights), index = shared_space.value, shared.value
             for piece in pieces(batches, "text", 1 << 20):
-                found = search(*term_words(piece.column("text")), latent, weights, index)
+                words = term_words(piece.column("text"))
+                found = search(*words, latent, weights, index) if isinstance(index, Benchmark) else search_short(*words, index.words)
                 if found:
                     names = piece.column("doc_id").to_pylist()
                     rows = [(names[row], index.ids[i], *values) for (row, i), values in found.items()]
@@ -241,17 +282,24 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
 
     def passes() -> Iterator[DataFrame]:
         ids, texts, size = [], [], 0
+        short = ShortItems([], [])
         for row in [*items.orderBy("item_id").toLocalIterator(), None]:
             if row is None or size >= PASSAGES_PER_PASS:
                 if ids:
                     yield documents.mapInArrow(run_with(spark.sparkContext.broadcast(Benchmark.index(ids, texts, *space))), schema)
                 ids, texts, size = [], [], 0
+            if short.ids and (row is None or len(short.ids) >= PASSAGES_PER_PASS):
+                yield documents.mapInArrow(run_with(spark.sparkContext.broadcast(short)), schema)
+                short = ShortItems([], [])
             if row is not None:
                 words = term_words(pa.array([row["text"]]))[0]
                 if len(words) >= LEAST_WORDS:
                     ids.append(row["item_id"])
                     texts.append(words)
                     size += len(words) // WINDOW + 1
+                elif len(words):
+                    short.ids.append(row["item_id"])
+                    short.words.append(words)
 
     result = spark.createDataFrame([], schema)
     for found in passes():

@@ -96,6 +96,16 @@ def test_leaks_are_found_word_for_word_and_changed(spark):
     assert decontaminate.find_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_and_items_without_spaces_are_found(spark):
+    draw = random.Random(5)
+    chinese = "".join(chr(draw.randrange(0x4E00, 0x9FA5)) for _ in range(40))
+    rows = [(1, "So: who wrote the Iliad? Homer."), (2, "who wrote the"), (3, "iliad"), (4, f"前文{chinese}後文"), (5, None), *((i, " ".join(_words(draw, 150))) for i in range(6, 40))]
+    documents = spark.createDataFrame([(*row, "x") for row in rows], DOCUMENTS)
+    benchmark = spark.createDataFrame([(1, "Who wrote the Iliad"), (2, chinese), (3, "?!")], "item_id long, text string")
+    found = decontaminate.find_leaks(documents, benchmark).collect()
+    assert {(row["doc_id"], row["item_id"]) for row in found} == {(1, 1), (4, 2)}
+
+
 def test_shards_are_even_and_keep_small_groups(spark):
     rows = [(i, "hot text " * 5 if i % 3 == 0 else f"text {i // 2} " * (1 + i % 7), "x") for i in range(6000)] + [(None, None, "x"), (7, "text 3 ", "x")]
     records = Scratch(spark, "test").keep(sharding.record_keys(spark.createDataFrame(rows, DOCUMENTS)))
