@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from driftwood.llm import decontaminate, html_text, knn_join, line_dedup, near_dup, sharding, url_filter
 from driftwood.llm.storage import Scratch
 
@@ -81,6 +82,13 @@ def test_blank_lines_are_no_part_of_line_windows(spark):
     assert found == {1: (rows[0][1], []), 2: (rows[1][1], []), 3: (rows[2][1], []), 4: ("n\no", [1, 2, 3, 4, 5])}
 
 
+def test_documents_emptied_by_line_removal_are_dropped(spark):
+    rows = [(1, "a\nb\nc"), (2, "a\nb\nc"), (3, ""), (4, None), (5, "\n\n"), (6, "a\nb\nc\nd")]
+    documents = spark.createDataFrame([(*row, "x") for row in rows], DOCUMENTS)
+    left = corpus_pipeline.remove_repeated_lines(spark, documents, "").collect()
+    assert {row["doc_id"]: row["text"] for row in left} == {1: "a\nb\nc", 3: "", 4: None, 5: "\n\n", 6: "d"}
+
+
 def test_leaks_are_found_word_for_word_and_changed(spark):
     draw = random.Random(4)
     items = [(i, " ".join(_words(draw, 30))) for i in range(20)]
