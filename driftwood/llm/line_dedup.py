@@ -28,6 +28,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftwood.llm.storage import Scratch
+
 WINDOW_LINES = 3
 WINDOW_BYTES = 160
 
@@ -36,7 +38,8 @@ _CHOSEN = "[" + "".join(f"\\x{byte:02x}" for byte in range(33, 256) if byte & 2)
 #: First bytes of Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
 _UNSPACED = r"(?:[\xe3-\xe9]|\xe0[\xb8-\xbb]|\xe1[\x80-\x82\x9e\x9f])"
 _START = rf"(?:(?<={_CHOSEN}[ \n])(?={_CHOSEN})|(?={_UNSPACED})(?<={_CHOSEN}{{2}}))"
-_WINDOW = rf"(?s)(?:\A|{_START})(?=(.{{{WINDOW_BYTES}}}))"
+#: The window at every such start. It takes in the two bytes before the start, which is faster than to look back from every byte.
+_WINDOW = rf"(?s){_CHOSEN}(?: (?={_CHOSEN})|{_CHOSEN}(?={_UNSPACED}))(?=(.{{{WINDOW_BYTES}}}))"
 #: The whole words at the start of a text that a window covers.
 _COVERED = rf"(?s)\A.{{0,{WINDOW_BYTES}}}(?:(?<=[ \n])|(?={_UNSPACED})|\z)"
 
@@ -50,11 +53,11 @@ def _is_filled(line: Column) -> Column:
 
 
 def _keys(window: str) -> list[Column]:
-    return [F.xxhash64(window).alias("key_a"), F.xxhash64(F.lit(1), window).alias("key_b")]
+    return [F.xxhash64(window).alias("key_a"), F.hash(F.lit(1), window).alias("key_b")]
 
 
 def line_windows(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per line window: ``doc_id``, number of its first line among those not blank, and a 128-bit key."""
+    """One row per line window: ``doc_id``, number of its first line among those not blank, and a 96-bit key."""
     lines = documents.filter(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.filter(F.split(F.col(text), "\n", -1), _is_filled).alias("lines"))
     windows = lines.filter(F.size("lines") >= WINDOW_LINES).select(
         "doc_id",
@@ -64,25 +67,40 @@ def line_windows(documents: DataFrame, doc_id: str = "doc_id", text: str = "text
 
 
 def text_windows(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per text window: ``doc_id``, number of its start, and a 128-bit key; number 0 is the whole text."""
+    """One row per text window: ``doc_id``, number of its start, and a 96-bit key; number 0 is the whole text."""
     texts = documents.filter(F.col(doc_id).isNotNull() & (F.octet_length(text) >= WINDOW_BYTES)).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    spaced = _bytes(F.replace("text", F.lit("\n"), F.lit(" ")))
-    windows = F.concat(F.array("text"), F.regexp_extract_all(spaced, F.lit(_WINDOW), F.lit(1)))
-    return texts.filter(_is_filled(F.col("text"))).select("doc_id", F.posexplode(windows).alias("pos", "window")).select("doc_id", "pos", *_keys("window"))
+    spaced = texts.filter(_is_filled(F.col("text"))).select("doc_id", "text", _bytes(F.replace("text", F.lit("\n"), F.lit(" "))).alias("spaced"))
+    windows = F.concat(F.array("text", F.substring("spaced", 1, WINDOW_BYTES)), F.regexp_extract_all("spaced", F.lit(_WINDOW), F.lit(1)))
+    return spaced.select("doc_id", F.posexplode(windows).alias("pos", "window")).select("doc_id", "pos", *_keys("window"))
 
 
-def later_occurrences(windows: DataFrame) -> DataFrame:
-    """Per document the sorted positions of windows that occurred before it, or earlier in it.
+def later_occurrences(windows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Windows that occurred in an earlier document, or earlier in their own.
 
-    The first occurrence of each key is found with partial aggregation, so a
-    window shared by a third of all documents costs one row per task; the join
-    back to the occurrences is one that adaptive execution splits when skewed.
+    ``windows`` has ``doc_id``, ``pos``, ``key_a``, ``key_b`` and any others. It
+    is stored, since finding the windows costs more than reading them twice.
+    Keys are counted first, by their first half alone and with partial
+    aggregation, so a window shared by a third of all documents costs one row
+    per task. Only windows whose key repeats are stored, compared in full and
+    joined with their first occurrence. Adaptive execution splits both joins
+    where a key is very common.
     """
+    windows = scratch.keep(windows)
+    counted = windows.groupBy("key_a").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    repeated = scratch.keep(windows.join(counted.select("key_a"), "key_a", "left_semi"))
     key = ["key_a", "key_b"]
-    first = windows.groupBy(*key).agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count(F.lit(1)).alias("n"))
-    repeated = first.filter("n > 1").drop("n")
-    later = windows.join(repeated, key).filter(F.struct("doc_id", "pos") > F.col("first"))
-    return later.groupBy("doc_id").agg(F.sort_array(F.collect_set("pos")).alias("later"))
+    first = repeated.groupBy(*key).agg(F.min(F.struct("doc_id", "pos")).alias("first"))
+    return repeated.join(first, key).filter(F.struct("doc_id", "pos") > F.col("first")).drop("first", *key)
+
+
+def repeated_positions(documents: DataFrame, scratch: Scratch, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per document the sorted positions of its repeated ``line_windows`` and ``text_windows``; null where it has none of that kind."""
+    of_lines = line_windows(documents, doc_id, text).withColumn("in_lines", F.lit(True))
+    windows = of_lines.union(text_windows(documents, doc_id, text).withColumn("in_lines", F.lit(False)))
+    sets = later_occurrences(windows, scratch).groupBy(F.col("doc_id").alias("id")).agg(
+        F.collect_set(F.when(F.col("in_lines"), F.col("pos"))).alias("lines"), F.collect_set(F.when(~F.col("in_lines"), F.col("pos"))).alias("texts")
+    )
+    return sets.select("id", *[F.when(F.size(found) > 0, F.sort_array(found)).alias(name) for found, name in (("lines", "line_windows"), ("texts", "text_windows"))])
 
 
 def _covered_lines(later: Column, filled: Column) -> Column:
@@ -104,17 +122,19 @@ def _without_windows(later: Column, text: Column, parts: Column) -> Column:
     return F.when(F.get(later, F.lit(0)) == 0, whole).otherwise(F.decode(F.encode(kept, "ISO-8859-1"), "UTF-8"))
 
 
-def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", removed: str | None = None) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, scratch: Scratch, doc_id: str = "doc_id", text: str = "text", removed: str | None = None, drop_emptied: bool = False) -> DataFrame:
     """``documents`` without the later occurrences of repeated windows.
 
     All columns stay. With ``removed``, a column of that name tells the
     positions of the lines that went as a whole, replacing a column already so
-    named; lines that lost only some words are not among them.
+    named; lines that lost only some words are not among them. With
+    ``drop_emptied``, documents of which nothing is left go, while those that
+    were empty before stay. The repeated windows are found when this is called,
+    the texts cut when the result is read.
     """
-    none = F.lit(None).cast("array<int>")
-    by_line = later_occurrences(line_windows(documents, doc_id, text)).select("doc_id", F.col("later").alias("lines"), none.alias("windows"))
-    by_text = later_occurrences(text_windows(documents, doc_id, text)).select("doc_id", none.alias("lines"), F.col("later").alias("windows"))
-    later = by_line.union(by_text).groupBy(F.col("doc_id").alias("id")).agg(F.first("lines", True).alias("line_windows"), F.first("windows", True).alias("text_windows"))
+    repeats = Scratch(documents.sparkSession, "line_dedup_windows")
+    later = scratch.keep(repeated_positions(documents, repeats, doc_id, text))
+    repeats.clear()
     rows = documents.select(F.struct("*").alias("row"), F.col(doc_id).alias("own_id"))
     joined = rows.join(later, F.col("own_id") == F.col("id"), "left")
     own = F.col("row")[text]
@@ -138,7 +158,12 @@ def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: st
     marked = cut.select("row", "rest", gone.alias("gone"))
     kept = F.array_join(F.filter("rest", lambda line, i: ~F.array_contains("gone", i)), "\n")
     kept = F.when(_is_filled(F.replace(kept, F.lit("\n"), F.lit(" "))), kept).otherwise("")
-    row = F.col("row").withField(text, F.when(F.col("gone").isNull(), F.col("row")[text]).otherwise(kept))
+    row = F.col("row").withField(text, F.when(F.col("gone").isNull(), F.col("row")[text]).otherwise(F.col("kept")))
     if removed:
         row = row.withField(removed, F.coalesce("gone", F.array().cast("array<int>")))
-    return marked.select(row.alias("row")).select("row.*")
+    rows = marked.select("row", "gone", kept.alias("kept"))
+    if not drop_emptied:
+        return rows.select(row.alias("row")).select("row.*")
+    # A filter would move below the steps above and repeat all their work for each of its terms.
+    emptied = (F.size("gone") > 0) & (F.col("kept") == "")
+    return rows.select(F.explode(F.when(~F.coalesce(emptied, F.lit(False)), F.array(row))).alias("row")).select("row.*")

@@ -100,7 +100,7 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that repeat earlier three-line windows."""
     documents = read_table(_session(spark), tables_dir, "documents").select("doc_id", "text")
-    return line_dedup.remove_repeated_lines(documents, removed="removed_lines")
+    return line_dedup.remove_repeated_lines(documents, Scratch(spark, "line_dedup"), removed="removed_lines")
 
 
 def documents_with_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,3 +37,7 @@ class Scratch:
             for entry in [entry for entry in self._kept if entry[0] is table]:
                 remove_staging(self._spark, entry[1])
                 self._kept.remove(entry)
+
+    def clear(self) -> None:
+        """Delete all tables that ``keep`` returned and ``drop`` has not deleted."""
+        self.drop(*[table for table, _ in self._kept])

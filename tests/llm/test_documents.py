@@ -1,6 +1,7 @@
 """Duplicates, leaks, shards, pages, URLs and vectors against brute force on small made-up rows."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -54,7 +55,7 @@ def test_near_duplicates_equal_brute_force(spark, corpus):
 def test_later_windows_go_and_shared_single_lines_stay(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "x\nb\nc\nd\ny"), (3, "a\nz"), (4, None), (None, "a\nb\nc"), (5, "a\nb\nc\na\nb\nc"), (6, "\n\n\n"), (7, "c\nb\na")]
     documents = spark.createDataFrame([(doc, text, "x") for doc, text in rows], DOCUMENTS)
-    found = line_dedup.remove_repeated_lines(documents, removed="value").collect()
+    found = line_dedup.remove_repeated_lines(documents, Scratch(spark, "test"), removed="value").collect()
     texts = {row["doc_id"]: row["text"] for row in found}
     # The window a b c of document 1 comes twice in document 5 and covers all its lines.
     assert texts == {1: "a\nb\nc\nd", 2: "x\ny", 3: "a\nz", 4: None, None: "a\nb\nc", 5: "", 6: "\n\n\n", 7: "c\nb\na"}
@@ -68,7 +69,7 @@ def test_passages_inside_lines_go_and_the_text_beside_them_stays(spark):
     wrapped = passage.replace(" ", "\n", 1)
     rows = [(1, f"{own} {passage}"), (2, f"Début {other} {wrapped} Schluß"), (3, f"{own} {passage}"), (4, chinese), (5, f"前{chinese}後")]
     documents = spark.createDataFrame([(*row, "x") for row in rows], DOCUMENTS)
-    texts = {row["doc_id"]: row["text"] for row in line_dedup.remove_repeated_lines(documents).collect()}
+    texts = {row["doc_id"]: row["text"] for row in line_dedup.remove_repeated_lines(documents, Scratch(spark, "test")).collect()}
     assert texts[1] == rows[0][1] and texts[3] == "" and texts[4] == chinese
     assert texts[2].startswith(f"Début {other}") and texts[2].endswith(" Schluß")
     assert len(texts[2].split()) < 60 + 2 + 50
@@ -78,10 +79,34 @@ def test_passages_inside_lines_go_and_the_text_beside_them_stays(spark):
 def test_blank_lines_are_no_part_of_line_windows(spark):
     rows = [(1, "A\n\n\nX\n\nB"), (2, "C\n\nX\n\nD"), (3, "k\n\nl\nm"), (4, "n\nk\nl\n\n\nm\no")]
     documents = spark.createDataFrame([(*row, "x") for row in rows], DOCUMENTS)
-    found = {row["doc_id"]: (row["text"], row["value"]) for row in line_dedup.remove_repeated_lines(documents, removed="value").collect()}
+    found = {row["doc_id"]: (row["text"], row["value"]) for row in line_dedup.remove_repeated_lines(documents, Scratch(spark, "test"), removed="value").collect()}
     assert found == {1: (rows[0][1], []), 2: (rows[1][1], []), 3: (rows[2][1], []), 4: ("n\no", [1, 2, 3, 4, 5])}
 
 
+def test_repeated_windows_equal_brute_force(spark):
+    draw = random.Random(12)
+    lines = [" ".join(_words(draw, draw.choice((3, 12, 40)))) for _ in range(12)]
+    rows = [(i, "\n".join(draw.choices(lines, k=draw.randint(1, 9)))) for i in range(40)] + [(50, None), (51, ""), (52, lines[0]), (52, lines[0])]
+    # A window starts where the letters before and after a space both have the second bit set.
+    starts = re.compile(r"(?<=[bcfgj] )(?=[bcfgj])")
+    seen, expected = set(), {}
+    for doc, text in sorted({doc: text or "" for doc, text in rows}.items()):
+        filled, spaced = text.split("\n"), text.replace("\n", " ")
+        line_windows = [tuple(filled[i : i + 3]) for i in range(len(filled) - 2)]
+        cuts = [spaced[m.start() : m.start() + 160] for m in starts.finditer(spaced)]
+        text_windows = [text, spaced[:160], *[cut for cut in cuts if len(cut) == 160]] if len(text) >= 160 else []
+        for kind, windows in (("lines", line_windows), ("text", text_windows)):
+            for position, window in enumerate(windows):
+                # The whole text of a document and its first window are different things.
+                key = (kind, window)
+                if key in seen:
+                    expected.setdefault(doc, {}).setdefault(kind, []).append(position)
+                seen.add(key)
+    found = line_dedup.repeated_positions(spark.createDataFrame(rows, "doc_id long, text string"), Scratch(spark, "test")).collect()
+    assert {row["id"]: {k: v for k, v in (("lines", row["line_windows"]), ("text", row["text_windows"])) if v} for row in found} == expected
+    assert line_dedup.remove_repeated_lines(spark.createDataFrame([], DOCUMENTS), Scratch(spark, "test")).count() == 0
+
+
 def test_documents_emptied_by_line_removal_are_dropped(spark):
     rows = [(1, "a\nb\nc"), (2, "a\nb\nc"), (3, ""), (4, None), (5, "\n\n"), (6, "a\nb\nc\nd")]
     documents = spark.createDataFrame([(*row, "x") for row in rows], DOCUMENTS)
