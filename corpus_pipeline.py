@@ -27,9 +27,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out passages that stood in an earlier document, and documents of which nothing is left; ``n_chars`` follows the text."""
-    cleaned = line_dedup.remove_repeated_lines(docs, removed="_removed")
-    emptied = (F.size("_removed") > 0) & (F.col("text") == "")
-    cleaned = cleaned.filter(~F.coalesce(emptied, F.lit(False))).drop("_removed")
+    cleaned = line_dedup.remove_repeated_lines(docs, Scratch(spark, "corpus_pipeline_lines"), drop_emptied=True)
     if "n_chars" in cleaned.columns:
         cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned
