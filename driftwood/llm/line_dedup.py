@@ -83,13 +83,14 @@ def later_occurrences(windows: DataFrame, scratch: Scratch) -> DataFrame:
     aggregation, so a window shared by a third of all documents costs one row
     per task. Only windows whose key repeats are stored, compared in full and
     joined with their first occurrence. Adaptive execution splits both joins
-    where a key is very common.
+    where a key is very common, which it can't do right after an aggregation, so
+    the aggregated keys are stored as well.
     """
     windows = scratch.keep(windows)
-    counted = windows.groupBy("key_a").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    repeated = scratch.keep(windows.join(counted.select("key_a"), "key_a", "left_semi"))
+    counted = scratch.keep(windows.groupBy("key_a").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key_a"))
+    repeated = scratch.keep(windows.join(counted, "key_a", "left_semi"))
     key = ["key_a", "key_b"]
-    first = repeated.groupBy(*key).agg(F.min(F.struct("doc_id", "pos")).alias("first"))
+    first = scratch.keep(repeated.groupBy(*key).agg(F.min(F.struct("doc_id", "pos")).alias("first")))
     return repeated.join(first, key).filter(F.struct("doc_id", "pos") > F.col("first")).drop("first", *key)
 
 
