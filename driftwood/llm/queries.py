@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.llm import bpe, decontaminate, html_text, knn_join, language_id, line_dedup, near_dup, sharding, token_files, url_filter
+from driftwood.llm import bpe, decontaminate, filter_audit, html_text, knn_join, language_id, line_dedup, near_dup, sharding, token_files, url_filter, whitening
 from driftwood.llm.storage import Scratch
 from driftwood.runtime import configure, read_table
 
@@ -121,3 +121,18 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page and its length in code points."""
     pages = read_table(_session(spark), tables_dir, "pages").select("page_id", "url", "html")
     return html_text.extract_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All vectors on their 32 leading components, one row per vector and component."""
+    scratch = Scratch(_session(spark), "whitening")
+    vectors = scratch.keep(whitening.fixed_point_vectors(read_table(spark, tables_dir, "embeddings")))
+    parts = F.arrays_zip("whitened", "explained")
+    rows = whitening.whiten(vectors, scratch).select("vec_id", "n", "deviation", "identity_error", F.posexplode(parts).alias("position", "part"))
+    return rows.select("vec_id", (F.col("position") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order in which they can run."""
+    scratch = Scratch(_session(spark), "filter_audit")
+    return filter_audit.audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), scratch)
