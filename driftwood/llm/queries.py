@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.llm import bpe, decontaminate, filter_audit, html_text, knn_join, language_id, line_dedup, near_dup, sharding, token_files, url_filter, whitening
+from driftwood.llm import bpe, decontaminate, filter_audit, html_text, knn_join, language_id, line_dedup, near_dup, sharding, substring_dedup, token_files, url_filter, whitening
 from driftwood.llm.storage import Scratch
 from driftwood.runtime import configure, read_table
 
@@ -136,3 +136,9 @@ def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What five quality filters remove from each source, in every order in which they can run."""
     scratch = Scratch(_session(spark), "filter_audit")
     return filter_audit.audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), scratch)
+
+
+def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier documents hold."""
+    documents = read_table(_session(spark), tables_dir, "documents")
+    return substring_dedup.remove_repeated_strings(documents, Scratch(spark, "substring_dedup")).drop("kept")

@@ -126,7 +126,9 @@ def leading_components(matrix: np.ndarray, n_components: int) -> tuple[np.ndarra
         return np.zeros(0), np.zeros((0, len(matrix)))
 
     def above(shift: float) -> int:
-        return counts.setdefault(shift, 0) if shift in counts else counts.setdefault(shift, count_above(matrix, shift))
+        if shift not in counts:
+            counts[shift] = count_above(matrix, shift)
+        return counts[shift]
 
     values, vectors = [], []
     starts = np.random.default_rng(0).standard_normal((len(matrix), len(matrix)))
