@@ -86,6 +86,11 @@ def apply_order_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replace_table(updated, path, orders.ORDER_SCHEMA)
 
 
+def orders_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every order and the batches that it spans."""
+    return orders.order_history(_orders(spark, tables_dir), _updates(spark, tables_dir))
+
+
 def apply_order_amount_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the batches changing only amounts of existing orders; write the table."""
     updated = orders.apply_amount_updates(_orders(spark, tables_dir), _updates(spark, tables_dir))

@@ -67,3 +67,18 @@ SELECT status, count(*) AS orders_count, sum(amount)::DECIMAL(22,2) AS total_amo
 FROM ({APPLY_ORDER_UPDATES_SQL}) GROUP BY status
 """
 STREAM_ORDER_UPDATES_SQL = APPLY_ORDER_UPDATES_SQL
+
+ORDERS_HISTORY_SQL = """
+WITH steps AS (
+    SELECT order_id, NULL::INTEGER AS from_batch, 0 AS step, customer_name, status, amount, created_at FROM shop_orders
+    UNION ALL SELECT order_id, batch_no, batch_no, customer_name, status, amount, created_at FROM order_updates
+),
+compared AS (
+    SELECT *, (customer_name, status, amount, created_at) AS held,
+        lag((customer_name, status, amount, created_at)) OVER (PARTITION BY order_id ORDER BY step) AS before
+    FROM steps
+),
+versions AS (SELECT * FROM compared WHERE before IS NULL OR held != before)
+SELECT order_id, row_number() OVER w AS version, from_batch, lead(from_batch) OVER w AS to_batch, customer_name, status, amount, created_at
+FROM versions WINDOW w AS (PARTITION BY order_id ORDER BY step)
+"""

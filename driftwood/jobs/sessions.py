@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from driftwood import runtime
 from driftwood.operators import audit
-from driftwood.plans import marts, sessions
+from driftwood.plans import items, marts, sessions
 from driftwood.plans.warehouse import SessionWarehouse
 from driftwood.sinks.tables import append_rows, replace_table
 from driftwood.sources.documents import wait_for_rows
@@ -174,6 +174,16 @@ def purchase_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.purchase_funnel(_stored(spark, tables_dir))
 
 
+def user_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly cohorts by first session, and how many of their users come back in later weeks."""
+    return marts.weekly_retention(_stored(spark, tables_dir))
+
+
+def items_viewed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each item, the ten others that most of its viewers also viewed."""
+    return items.viewed_together(_stored(spark, tables_dir), runtime.run_dir(spark, "items_viewed_together"))
+
+
 def session_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents read, valid and kept; stored rows inserted, updated and untouched."""
     return SessionWarehouse.load_counts(_docs(spark, tables_dir), _stored(spark, tables_dir))

@@ -216,3 +216,24 @@ STREAM_PAGE_ACTION_POPULARITY_SQL = _popularity(STREAM_SESSION_UPSERT_SQL)
 
 WAIT_FOR_SESSION_DOCS_SQL = "SELECT count(*) AS documents, count(*) > 0 AS ready FROM session_docs"
 POPULARITY_AFTER_LOAD_SQL = _popularity(LOADED_SESSIONS_SQL)
+
+USER_RETENTION_WEEKLY_SQL = """
+WITH active AS (SELECT DISTINCT user_id, date_trunc('week', start_time AT TIME ZONE 'UTC')::DATE AS week FROM stored_sessions),
+cohorts AS (SELECT user_id, min(week) AS cohort_week FROM active GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM cohorts GROUP BY cohort_week)
+SELECT cohort_week, date_diff('day', cohort_week, week) // 7 AS weeks_later, count(*) AS active_users, any_value(cohort_users) AS cohort_users
+FROM active JOIN cohorts USING (user_id) JOIN sizes USING (cohort_week) GROUP BY ALL
+"""
+
+ITEMS_VIEWED_TOGETHER_SQL = """
+WITH views AS (
+    SELECT DISTINCT user_id, item FROM (SELECT user_id, unnest(pages_visited) AS item FROM stored_sessions) WHERE starts_with(item, '/item/')
+),
+pairs AS (
+    SELECT a.item, b.item AS other_item, count(*) AS common_viewers
+    FROM views a JOIN views b ON a.user_id = b.user_id AND a.item != b.item GROUP BY ALL
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY item ORDER BY common_viewers DESC, other_item) AS rank FROM pairs)
+SELECT item, rank, other_item, common_viewers, viewers
+FROM ranked JOIN (SELECT item, count(*) AS viewers FROM views GROUP BY item) USING (item) WHERE rank <= 10
+"""

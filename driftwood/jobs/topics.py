@@ -45,6 +45,11 @@ def events_by_course(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.events_by_course(topics.decode_events(_records(spark, tables_dir)))
 
 
+def student_course_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row of attempts and scores per student and course."""
+    return topics.student_results(_records(spark, tables_dir))
+
+
 def republish_clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish each well-formed event keyed by its id to the output topic."""
     messages = topics.keyed_json_messages(topics.good_events(_records(spark, tables_dir)))

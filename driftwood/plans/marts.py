@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftwood.functions.jsonfields import json_field
+from driftwood.functions.jsonfields import json_field, json_object
 
 ACTIVITY_COLUMNS = [
     "activity_date",
@@ -165,6 +165,22 @@ def purchase_funnel(sessions: DataFrame) -> DataFrame:
     )
 
 
+def weekly_retention(sessions: DataFrame) -> DataFrame:
+    """Users of each weekly cohort that are active so many weeks later.
+
+    Weeks start on Monday (UTC); a user's cohort is the week of their first
+    session. Each user is condensed to the set of their active weeks before the
+    shuffle, so a very active user costs no more than the weeks of the table.
+    """
+    week = F.trunc(activity_date(F.col("start_time")), "week")
+    users = sessions.groupBy("user_id").agg(F.min(week).alias("cohort_week"), F.collect_set(week).alias("weeks"))
+    active = users.select("cohort_week", F.explode("weeks").alias("week"))
+    later = (F.date_diff("week", "cohort_week") / 7).cast("int")
+    counts = active.groupBy("cohort_week", later.alias("weeks_later")).agg(F.count("*").alias("active_users"))
+    first_week = F.max(F.when(F.col("weeks_later") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("cohort_users", first_week)
+
+
 def daily_reconciliation(activity: DataFrame, popularity: DataFrame) -> DataFrame:
     """Per date, page and action totals of both marts and whether they agree."""
     a = activity.groupBy("activity_date").agg(
@@ -194,7 +210,7 @@ def device_labels(stored: DataFrame, fallback: str = "unknown") -> DataFrame:
     """
     from driftwood.functions.text import strip_space
 
-    v = F.try_parse_json(F.col("device"))
+    v = json_object(F.col("device"))
     field = F.try_variant_get(v, "$.type", "variant")
     is_text = F.schema_of_variant(field) == F.lit("STRING")
     text = F.when(is_text, F.try_variant_get(v, "$.type", "string"))

@@ -6,7 +6,7 @@ result does not depend on how rows are partitioned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwood.operators.dedup import latest_per_key
@@ -93,6 +93,28 @@ def apply_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
     return upsert(orders.select(*ORDER_COLUMNS), latest.select(*ORDER_COLUMNS), ["order_id"])
 
 
+def order_history(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of every order, with the batches between which it held.
+
+    An order's rows are compared with the one just before them in batch order; runs
+    of equal values are one version. The row of the orders table comes first and
+    has no batch. The versions without ``to_batch`` are what ``apply_updates`` gives.
+    """
+    require_unique_batches(updates)
+    initial = orders.select(F.lit(None).cast("int").alias("from_batch"), *ORDER_COLUMNS)
+    rows = initial.unionByName(updates.select(F.col("batch_no").alias("from_batch"), *ORDER_COLUMNS))
+    in_order = Window.partitionBy("order_id").orderBy(F.col("from_batch").asc_nulls_first())
+    values = F.struct(*ORDER_COLUMNS[1:])
+    changed = rows.withColumn("_same", values.eqNullSafe(F.lag(values).over(in_order))).filter("NOT _same")
+    return changed.select(
+        "order_id",
+        F.row_number().over(in_order).alias("version"),
+        "from_batch",
+        F.lead("from_batch").over(in_order).alias("to_batch"),
+        *ORDER_COLUMNS[1:],
+    )
+
+
 def apply_amount_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply batches so that existing orders only get a new amount.
 

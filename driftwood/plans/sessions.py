@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwood.functions.arrays import clean_array
+from driftwood.functions.jsonfields import json_object
 from driftwood.functions.text import strip_space
 from driftwood.functions.timefmt import duration_minutes, format_utc_iso, parse_iso_instant
 from driftwood.operators.dedup import latest_per_key
@@ -212,11 +213,10 @@ def stored_to_documents(stored: DataFrame) -> DataFrame:
     Times become ISO-8601 UTC text ending in Z; ``device`` is embedded as an
     object when its text is a JSON object and as a string otherwise.
     """
-    parsed = F.try_parse_json(F.col("device"))
-    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    parsed = json_object(F.col("device"))
     # The text as a JSON string value: wrap it in a one-element array, then take the element.
     as_string = F.variant_get(F.parse_json(F.to_json(F.array(F.col("device")))), "$[0]", "variant")
-    device = F.when(is_object, parsed).otherwise(as_string)
+    device = F.when(parsed.isNotNull(), parsed).otherwise(as_string)
     doc = F.struct(
         F.col("session_id"),
         F.col("user_id"),

@@ -110,6 +110,26 @@ def latest_events(records: DataFrame) -> DataFrame:
     return latest.select("event_id", "kafka_key", "student", "course", "score", "event_time")
 
 
+def student_results(records: DataFrame) -> DataFrame:
+    """Attempts and scores per student and course, each republished event counted once.
+
+    First and last score go by the instant of ``event_time``, down to the
+    nanosecond; of simultaneous events the smallest id is first and the greatest last.
+    """
+    good = bad_record_reasons(records).filter(F.col("reason").isNull())
+    appended = ("timestamp", "partition", "offset")
+    events = latest_per_key(_event_columns(good, appended), ["event_id"], [F.col(c).desc() for c in appended])
+    fraction = F.rpad(F.regexp_extract("event_time", r"\.(\d+)", 1), 9, "0")
+    moment = F.struct(F.col("event_time").cast("timestamp"), fraction, F.col("event_id"))
+    return events.groupBy("student", "course").agg(
+        F.count("*").alias("attempts"),
+        F.max("score").alias("best_score"),
+        F.min_by("score", moment).alias("first_score"),
+        F.max_by("score", moment).alias("last_score"),
+        F.round(F.sum("score").cast("decimal(20,0)") / F.count("*"), 2).cast("decimal(12,2)").alias("avg_score"),
+    )
+
+
 def events_by_course(events: DataFrame) -> DataFrame:
     """Per course text: events, events with a score, and the score total; sorted by course."""
     return (

@@ -14,6 +14,7 @@ CASES = {
     "export_orders_snapshot": sql.EXPORT_ORDERS_SNAPSHOT_SQL,
     "verify_orders_snapshot": sql.VERIFY_ORDERS_SNAPSHOT_SQL,
     "orders_by_status": sql.ORDERS_BY_STATUS_SQL,
+    "orders_history": sql.ORDERS_HISTORY_SQL,
     "apply_order_updates": sql.APPLY_ORDER_UPDATES_SQL,
     "apply_order_amount_updates": sql.APPLY_ORDER_AMOUNT_UPDATES_SQL,
     "orders_by_status_after_updates": sql.ORDERS_BY_STATUS_AFTER_UPDATES_SQL,

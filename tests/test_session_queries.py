@@ -13,6 +13,8 @@ CASES = {
     "session_doc_duplicates": sql.SESSION_DOC_DUPLICATES_SQL,
     "user_activity_daily": sql.USER_ACTIVITY_DAILY_SQL,
     "page_action_popularity_daily": sql.PAGE_ACTION_POPULARITY_DAILY_SQL,
+    "user_retention_weekly": sql.USER_RETENTION_WEEKLY_SQL,
+    "items_viewed_together": sql.ITEMS_VIEWED_TOGETHER_SQL,
     "activity_from_docs": sql.ACTIVITY_FROM_DOCS_SQL,
     "popularity_from_docs": sql.POPULARITY_FROM_DOCS_SQL,
     "daily_mart_reconciliation": sql.DAILY_MART_RECONCILIATION_SQL,
