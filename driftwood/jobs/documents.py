@@ -22,7 +22,7 @@ def _foods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def foods_xml_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flatten the food records of the XML documents and replace the target table."""
-    path = f"{runtime.run_dir(spark, 'foods_xml_to_table')}/foods"
+    path = runtime.published_path(spark, "foods")
     table = replace_table(_foods(spark, tables_dir), path)
     log.info("loaded %d food rows into %s", table.count(), path)
     return table
@@ -37,5 +37,5 @@ def foods_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pets_json_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flatten the pet records of the JSON documents and replace the target table."""
     docs = runtime.read_table(runtime.configure(spark), tables_dir, "pet_docs")
-    path = f"{runtime.run_dir(spark, 'pets_json_to_table')}/pets"
+    path = runtime.published_path(spark, "pets")
     return replace_table(documents.flatten_pets(docs), path)

@@ -9,7 +9,7 @@ from driftwood import runtime
 from driftwood.operators import audit
 from driftwood.plans import orders
 from driftwood.sinks.csv import read_csv_text, write_csv
-from driftwood.sinks.tables import conform, replace_table
+from driftwood.sinks.tables import conform, publish_version, replace_table
 
 
 def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,10 +30,16 @@ def export_snapshot(order_rows: DataFrame, path: str) -> DataFrame:
     return read_csv_text(order_rows.sparkSession, path, orders.ORDER_COLUMNS)
 
 
-def publish_status_mart(snapshot: DataFrame, path: str) -> DataFrame:
-    """Build the status mart from snapshot text and publish it as CSV at ``path``."""
-    mart = orders.status_mart(snapshot)
-    write_csv(mart, path, order_by=["status"], single_object=True)
+def publish_snapshot(order_rows: DataFrame) -> DataFrame:
+    """Replace the published snapshot of the orders table in one step; return it read back as text."""
+    spark = order_rows.sparkSession
+    return publish_version(spark, runtime.published_path(spark, "orders.csv"), lambda path: export_snapshot(order_rows, path))
+
+
+def publish_status_mart(snapshot: DataFrame) -> DataFrame:
+    """Build the status mart from snapshot text and replace the published one, a CSV object, in one step."""
+    mart, spark = orders.status_mart(snapshot), snapshot.sparkSession
+    publish_version(spark, runtime.published_path(spark, "orders_by_status.csv"), lambda path: write_csv(mart, path, order_by=["status"], single_object=True))
     return orders.order_status_sorted(mart)
 
 
@@ -47,7 +53,7 @@ def audit_shop_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = _orders(spark, tables_dir)
     run = runtime.run_dir(spark, "audit_shop_orders")
     report = runtime.cut_lineage(audit.run_rules(src, audit.shop_order_rules()), f"{run}/report")
-    audit.publish_if_passed(report, lambda: export_snapshot(src, f"{run}/orders.csv"))
+    audit.publish_if_passed(report, lambda: publish_snapshot(src))
     return report
 
 
@@ -55,7 +61,7 @@ def export_orders_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the orders table to one CSV object, replacing the previous snapshot."""
     src = _orders(spark, tables_dir)
     audit.require_passed(audit.run_rules(src, audit.shop_order_rules()), "shop_orders")
-    return export_snapshot(src, f"{runtime.run_dir(spark, 'export_orders_snapshot')}/orders.csv")
+    return publish_snapshot(src)
 
 
 def verify_orders_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,9 +80,7 @@ def verify_orders_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orders_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status mart from the CSV snapshot, published as CSV."""
-    run = runtime.run_dir(spark, "orders_by_status")
-    snapshot = export_snapshot(_orders(spark, tables_dir), f"{run}/orders.csv")
-    return publish_status_mart(snapshot, f"{run}/status_mart.csv")
+    return publish_status_mart(publish_snapshot(_orders(spark, tables_dir)))
 
 
 def apply_order_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,8 +107,7 @@ def orders_by_status_after_updates(spark: SparkSession, tables_dir: str) -> Data
     run = runtime.run_dir(spark, "orders_by_status_after_updates")
     updated = orders.apply_updates(_orders(spark, tables_dir), _updates(spark, tables_dir))
     table = replace_table(updated, f"{run}/shop_orders", orders.ORDER_SCHEMA)
-    snapshot = export_snapshot(conform(table, orders.ORDER_SCHEMA), f"{run}/orders.csv")
-    return publish_status_mart(snapshot, f"{run}/status_mart.csv")
+    return publish_status_mart(publish_snapshot(conform(table, orders.ORDER_SCHEMA)))
 
 
 def export_snapshot_from_database(spark: SparkSession, url: str, table: str, path: str,

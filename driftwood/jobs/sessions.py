@@ -11,7 +11,7 @@ from driftwood import runtime
 from driftwood.operators import audit
 from driftwood.plans import items, marts, sessions
 from driftwood.plans.warehouse import SessionWarehouse
-from driftwood.sinks.tables import append_rows, replace_table
+from driftwood.sinks.tables import append_rows, publish_version, replace_table
 from driftwood.sources.documents import wait_for_rows
 
 
@@ -53,15 +53,13 @@ def session_doc_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship mart: daily activity per user over the stored sessions, refreshed in place."""
     mart = marts.user_activity(_stored(spark, tables_dir))
-    path = f"{runtime.run_dir(spark, 'user_activity_daily')}/user_activity_daily"
-    return replace_table(mart, path, marts.ACTIVITY_SCHEMA)
+    return replace_table(mart, runtime.published_path(spark, "user_activity_daily"), marts.ACTIVITY_SCHEMA)
 
 
 def page_action_popularity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily hits and unique users per page and action, refreshed in place."""
     mart = marts.page_action_popularity(_stored(spark, tables_dir))
-    path = f"{runtime.run_dir(spark, 'page_action_popularity_daily')}/page_action_popularity_daily"
-    return replace_table(mart, path, marts.POPULARITY_SCHEMA)
+    return replace_table(mart, runtime.published_path(spark, "page_action_popularity_daily"), marts.POPULARITY_SCHEMA)
 
 
 def activity_from_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +101,7 @@ def audit_stored_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = _stored(spark, tables_dir)
     report = runtime.cut_lineage(audit.run_rules(stored, audit.stored_session_rules()),
                                  f"{runtime.run_dir(spark, 'audit_stored_sessions')}/report")
-    target = f"{runtime.run_dir(spark, 'audit_stored_sessions')}/stored_sessions"
+    target = runtime.published_path(spark, "stored_sessions")
     audit.publish_if_passed(report, lambda: replace_table(stored, target))
     return report
 
@@ -117,16 +115,15 @@ def audit_popularity_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = runtime.run_dir(spark, "audit_popularity_mart")
     mart = runtime.cut_lineage(marts.page_action_popularity(_stored(spark, tables_dir)), f"{run}/staged_mart")
     report = runtime.cut_lineage(audit.run_rules(mart, audit.popularity_rules()), f"{run}/report")
-    audit.publish_if_passed(report, lambda: replace_table(mart, f"{run}/page_action_popularity_daily",
-                                                          marts.POPULARITY_SCHEMA))
+    audit.publish_if_passed(report, lambda: replace_table(
+        mart, runtime.published_path(spark, "page_action_popularity_daily"), marts.POPULARITY_SCHEMA))
     return report
 
 
 def sessions_to_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored sessions as nested JSON documents, replacing a document collection."""
     docs = sessions.stored_to_documents(_stored(spark, tables_dir))
-    path = f"{runtime.run_dir(spark, 'sessions_to_documents')}/sessions"
-    docs.select("document").write.mode("overwrite").text(path)
+    publish_version(spark, runtime.published_path(spark, "session_documents"), docs.select("document").write.text)
     return docs
 
 

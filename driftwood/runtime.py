@@ -51,6 +51,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{_PREFIX}/{job}/{uuid.uuid4().hex}"
 
 
+def published_path(spark: SparkSession, name: str) -> str:
+    """The lasting place of a published table or snapshot; every run replaces what is there."""
+    return f"{shared_root(spark)}/{_PREFIX}/published/{name}"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

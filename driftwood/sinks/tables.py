@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
+from typing import TypeVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+T = TypeVar("T")
+_SWITCH_SCHEMA = "number bigint, version string"
+
 
 def conform(df: DataFrame, schema: str | StructType) -> DataFrame:
     """Columns of ``schema``, in its order, cast to its types."""
@@ -15,16 +21,61 @@ def conform(df: DataFrame, schema: str | StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in st.fields])
 
 
+def _last_switch(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """Number and folder name of the version published last; (0, None) before the first one."""
+    try:
+        switches = spark.read.schema(_SWITCH_SCHEMA).parquet(f"{path}/switches")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, None
+    last = switches.orderBy(F.desc("number")).first()
+    return tuple(last) if last else (0, None)
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder that holds the published version of ``path``; None before the first one."""
+    _, version = _last_switch(spark, path)
+    return version and f"{path}/versions/{version}"
+
+
+def publish_version(spark: SparkSession, path: str, write: Callable[[str], T]) -> T:
+    """Replace what is published under ``path`` by what ``write`` puts into a new folder.
+
+    The folder is complete before a single small file switches to it, so readers
+    see the old version or the new one, and a failing ``write`` leaves the old
+    one in place. Earlier versions stay for readers that opened them; whoever
+    owns the folder decides when they go. One writer at a time.
+    """
+    version = uuid.uuid4().hex
+    result = write(f"{path}/versions/{version}")
+    number, _ = _last_switch(spark, path)
+    spark.createDataFrame([(number + 1, version)], _SWITCH_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/switches")
+    return result
+
+
 def replace_table(df: DataFrame, path: str, schema: str | StructType | None = None) -> DataFrame:
-    """Replace all rows of the Parquet table at ``path`` and read it back.
+    """Replace all rows of the table published under ``path`` in one step and read it back.
 
     With ``schema`` the rows are first cast to the table's declared schema,
-    so a refresh never changes column types. The new files become visible
-    at job commit.
+    so a refresh never changes column types. The old version stays readable
+    if writing fails; see :func:`publish_version`.
     """
     out = conform(df, schema) if schema is not None else df
-    out.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+
+    def write(folder: str) -> DataFrame:
+        out.write.parquet(folder)
+        return df.sparkSession.read.parquet(folder)
+
+    return publish_version(df.sparkSession, path, write)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The table published under ``path``, in its current version."""
+    folder = current_version(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"nothing is published under {path}")
+    return spark.read.parquet(folder)
 
 
 def write_partitioned(
