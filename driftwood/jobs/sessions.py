@@ -152,6 +152,13 @@ def replicate_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.table().select(*sessions.STORED_COLUMNS)
 
 
+def load_missed_days(spark: SparkSession, warehouse_dir: str, docs: DataFrame) -> DataFrame:
+    """Catch up on missed daily loads in the existing warehouse at ``warehouse_dir``; return the session table."""
+    wh = SessionWarehouse(runtime.configure(spark), warehouse_dir)
+    wh.catch_up(docs, _clock())
+    return wh.table().select(*sessions.SESSION_COLUMNS, "load_day")
+
+
 def strict_session_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load only if every time text parses; report bad times, rows written and the table's size."""
     docs, stored = _docs(spark, tables_dir), _stored(spark, tables_dir)

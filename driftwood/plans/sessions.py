@@ -136,6 +136,17 @@ def clean_sessions(docs: DataFrame) -> DataFrame:
     return _to_session_row(_best_valid_version(docs, ["clean_session_id"]))
 
 
+def daily_sessions(docs: DataFrame) -> DataFrame:
+    """What is left of ``clean_sessions`` loads of one day each, in order: one row per (session_id, start_time).
+
+    A document belongs to the UTC day of ``ingested_at``, kept as ``load_day``. A
+    later day's version replaces an earlier one with the same start even if it
+    ends sooner; versions with another start stay beside it.
+    """
+    by_day = _best_valid_version(docs.withColumn("load_day", F.to_date("ingested_at")), ["clean_session_id", "load_day"])
+    return latest_per_key(_to_session_row(by_day, extra=("load_day",)), UPSERT_KEYS, [F.col("load_day").desc()])
+
+
 def versioned_sessions(docs: DataFrame) -> DataFrame:
     """Per (session_id, start_time), the best valid version, with its version columns.
 

@@ -16,16 +16,21 @@ names the merged rows before the first partition is replaced. After a stop in
 the middle, when a date's old files may be gone and its new ones not yet in
 place, the table refuses to be read, and the next load first publishes those
 merged rows again. There is one writer at a time.
+
+Besides the session columns the table holds ``load_day``, the day whose documents
+wrote a row when missed days were caught up; it is null for rows of other loads.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from driftwood.operators.upsert import upsert
 from driftwood import runtime
@@ -73,7 +78,15 @@ class SessionWarehouse:
     def table(self) -> DataFrame:
         if self.unfinished_publishes():
             raise UnfinishedPublishError(f"{self.table_path}: run finish_publishes or the next load first")
-        return read_partitioned(self.spark, self.table_path)
+        return self._rows()
+
+    def _rows(self) -> DataFrame:
+        """The table's files; those written before ``load_day`` existed read as null there."""
+        rows = read_partitioned(self.spark, self.table_path)
+        if "load_day" in rows.columns:
+            return rows
+        schema = StructType([*rows.drop("start_date").schema, StructField("load_day", DateType()), rows.schema["start_date"]])
+        return self.spark.read.schema(schema).option("basePath", self.table_path).parquet(self.table_path)
 
     def rows_per_date(self) -> DataFrame:
         return (
@@ -82,9 +95,9 @@ class SessionWarehouse:
             .agg(F.count(F.lit(1)).alias("rows"))
         )
 
-    def stage_batch(self, docs: DataFrame, staging: str) -> DataFrame:
+    def stage_batch(self, docs: DataFrame, staging: str, clean: Callable[[DataFrame], DataFrame] = sessions.clean_sessions) -> DataFrame:
         """Clean ``docs`` into the load's batch, materialized under ``staging``."""
-        batch = sessions.clean_sessions(docs).withColumn("start_date", start_date())
+        batch = clean(docs).withColumn("start_date", start_date())
         batch.write.parquet(f"{staging}/batch")
         return self.spark.read.parquet(f"{staging}/batch")
 
@@ -95,9 +108,11 @@ class SessionWarehouse:
         Only the touched date partitions of the table are read.
         """
         dates = partition_values(batch, "start_date") if dates is None else dates
-        current = read_partitions(self.spark, self.table_path, "start_date", dates)
+        current = self._rows().filter(F.col("start_date").isin(dates))
+        if "load_day" not in batch.columns:
+            batch = batch.withColumn("load_day", F.lit(None).cast("date"))
         merged = upsert(
-            current.select(*sessions.STORED_COLUMNS, "start_date"),
+            current.select(*sessions.STORED_COLUMNS, "load_day", "start_date"),
             batch,
             sessions.UPSERT_KEYS,
             stamp={"loaded_at": F.lit(clock).cast("timestamp")},
@@ -144,10 +159,23 @@ class SessionWarehouse:
             raise EmptySourceError("session documents are empty; nothing to load")
         if strict:
             sessions.require_parseable_times(docs)
+        return self._load(docs, clock, sessions.clean_sessions)
+
+    def catch_up(self, docs: DataFrame, clock: dt.datetime) -> DataFrame:
+        """Apply the documents of missed days as if each day had been loaded in turn.
+
+        The outcome of all those loads is worked out first, so each start date
+        that the documents fall on is read and rewritten once, not once a day.
+        Days may be caught up in one run or in several, the earlier ones first,
+        with the same result. Returns the touched start dates.
+        """
+        return self._load(docs, clock, sessions.daily_sessions)
+
+    def _load(self, docs: DataFrame, clock: dt.datetime, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
         self.finish_publishes()
         staging = f"{self.root}/staging/{uuid.uuid4().hex}"
-        # One row per session_id by construction, so the upsert key is unique.
-        batch = self.stage_batch(docs, staging)
+        # One row per key by construction, so the upsert key is unique.
+        batch = self.stage_batch(docs, staging, clean)
         dates = partition_values(batch, "start_date")
         if dates:
             merged = self.stage_merge(batch, clock, staging, dates)
