@@ -32,8 +32,8 @@ def is_iso_instant(c: Column) -> Column:
 
 
 def parse_with_formats(c: Column, formats: Sequence[str]) -> Column:
-    """The first of ``formats`` that parses ``c``; NULL when none does."""
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in formats])
+    """The first of ``formats`` that parses ``c``; NULL when none does, or none is given."""
+    return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in formats], F.lit(None).cast("timestamp"))
 
 
 def duration_minutes(start: Column, end: Column) -> Column:

@@ -73,7 +73,7 @@ def daily_stats(clean: DataFrame) -> DataFrame:
     or are too large for one are averaged as doubles.
     """
     exact = F.col("temp").try_cast("decimal(18,6)")
-    mean = (F.sum(exact).cast("decimal(24,6)") / F.count("temp").cast("decimal(10,0)")).cast("double")
+    mean = (F.sum(exact).cast("decimal(24,6)") / F.count("temp").cast("decimal(20,0)")).cast("double")
     return clean.groupBy("date").agg(
         F.when(F.count_if(exact.cast("double") == F.col("temp")) == F.count("temp"), mean).otherwise(F.avg("temp")).alias("avg_temp"),
         F.min("temp").alias("min_temp"),

@@ -86,6 +86,12 @@ def test_guessed_dates_reads_month_first(spark):
     assert sensors.guess_date_format(log) == "MM-dd-yyyy HH:mm"
 
 
+def test_log_without_a_known_date_layout_has_no_clean_rows(spark, tmp_path):
+    # Made-up log whose dates fit no layout that is tried.
+    _log(spark, [("a1", "r", "soon", "1", "In"), ("a2", "r", "later", "2", "In")]).write.parquet(str(tmp_path / "sensor_readings.parquet"))
+    assert jobs.sensor_readings_guessed_dates(spark, str(tmp_path)).count() == 0
+
+
 def test_equal_neighbours_are_the_bound_itself(spark):
     from driftwood.operators import quantiles
 
