@@ -6,16 +6,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def json_object(c: Column) -> Column:
-    """JSON text as a variant if it is exactly one object; NULL for anything else.
+def json_value(c: Column) -> Column:
+    """JSON text as a variant if it is exactly one well-formed value; NULL for anything else.
 
-    The text is parsed as the only element of an array, which refuses text
-    after the object, several objects in a row and single quotes.
+    The parser stops at the end of the first value. So the text is parsed once as
+    the element of an array and once as the field of an object: text after the
+    value would have to go on as both.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
-    only = F.try_variant_get(wrapped, "$[0]", "variant")
-    more = F.try_variant_get(wrapped, "$[1]", "variant")
-    return F.when(F.schema_of_variant(only).startswith("OBJECT") & more.isNull(), only)
+    in_array = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), c, F.lit("}")))
+    return F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.value", "variant"))
+
+
+def is_json_object(value: Column) -> Column:
+    """Whether a variant is an object."""
+    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
+
+
+def json_object(c: Column) -> Column:
+    """JSON text as a variant if it is exactly one object; NULL for anything else."""
+    value = json_value(c)
+    return F.when(is_json_object(value), value)
 
 
 def json_field(c: Column, key: str) -> Column:

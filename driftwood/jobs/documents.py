@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftwood import runtime
 from driftwood.plans import documents
-from driftwood.sinks.tables import replace_table
+from driftwood.sinks.tables import append_rows, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -39,3 +39,13 @@ def pets_json_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = runtime.read_table(runtime.configure(spark), tables_dir, "pet_docs")
     path = runtime.published_path(spark, "pets")
     return replace_table(documents.flatten_pets(docs), path)
+
+
+def document_load_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account for every JSON and XML document of a load; those set aside go to a quarantine with their text."""
+    runtime.configure(spark)
+    pets, foods = (runtime.read_table(spark, tables_dir, name) for name in ("pet_docs", "food_docs"))
+    folder = runtime.run_dir(spark, "document_load_log")
+    load = runtime.cut_lineage(documents.load_log(pets, foods), f"{folder}/log")
+    append_rows(load.filter("status <> 'loaded'"), f"{folder}/quarantine")
+    return load.drop("body")

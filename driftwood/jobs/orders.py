@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from driftwood import runtime
 from driftwood.operators import audit
 from driftwood.plans import orders
-from driftwood.sinks.csv import read_csv_text, write_csv
+from driftwood.sinks.csv import OBJECT_LINE_END, read_csv_text, write_csv
 from driftwood.sinks.tables import conform, publish_version, replace_table
 
 
@@ -27,7 +27,7 @@ def export_snapshot(order_rows: DataFrame, path: str) -> DataFrame:
     """
     text = orders.snapshot_text(order_rows).withColumn("_order", F.col("order_id").cast("bigint"))
     write_csv(text, path, order_by=["_order"], single_object=True, columns=orders.ORDER_COLUMNS)
-    return read_csv_text(order_rows.sparkSession, path, orders.ORDER_COLUMNS)
+    return read_csv_text(order_rows.sparkSession, path, orders.ORDER_COLUMNS, OBJECT_LINE_END)
 
 
 def publish_snapshot(order_rows: DataFrame) -> DataFrame:

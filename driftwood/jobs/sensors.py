@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftwood import runtime
 from driftwood.plans import sensors
-from driftwood.sinks.csv import write_csv
+from driftwood.sinks.csv import read_csv_text, write_csv
+
+log = logging.getLogger(__name__)
 
 
 def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,3 +62,23 @@ def sensor_readings_guessed_dates(spark: SparkSession, tables_dir: str) -> DataF
     readings = _readings(spark, tables_dir)
     fmt = sensors.guess_date_format(readings)
     return sensors.clean_readings(readings, [fmt] if fmt else [])
+
+
+def clean_log_files(spark: SparkSession, log_dir: str, line_end: str | None = None) -> DataFrame:
+    """Clean the temperature log kept as CSV files in ``log_dir``, write it as CSV and log the extreme days.
+
+    Empty fields are NULL. The files are read once; ``line_end`` is what ends their
+    lines, needed only where fields hold line breaks of another kind.
+    """
+    runtime.configure(spark)
+    folder = runtime.run_dir(spark, "clean_log_files")
+    fields = read_csv_text(spark, log_dir, sensors.LOG_HEADER, line_end)
+    named = [F.nullif(F.col(f"`{name}`"), F.lit("")).alias(column) for name, column in zip(sensors.LOG_HEADER, sensors.LOG_COLUMNS, strict=True)]
+    readings = runtime.cut_lineage(fields.select(*named), f"{folder}/readings")
+    band = sensors.temp_band(sensors.parsed_indoor(readings))
+    log.info("rows left after each step: %s", sensors.stage_counts(readings, band=band).first().asDict())
+    clean = runtime.cut_lineage(sensors.clean_readings(readings, band=band), f"{folder}/clean")
+    write_csv(clean, f"{folder}/clean_readings.csv", header_when_empty=True)
+    for day in sensors.extreme_days(sensors.daily_stats(clean)).orderBy("kind", "rank").collect():
+        log.info("%s day %d: %s, mean %s", day["kind"], day["rank"], day["date"], day["avg_temp"])
+    return clean

@@ -200,6 +200,11 @@ def sessions_by_start_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.rows_per_date()
 
 
+def sessions_by_start_date_pruned_read(spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2025, 3, 1), last: dt.date = dt.date(2025, 3, 31)) -> DataFrame:
+    """Read the sessions that start on a range of dates, and report which dates and files the read could skip."""
+    return _warehouse(spark, tables_dir, "pruned_read").range_read(first, last)
+
+
 def session_warehouse_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check the source, load by upsert, then rebuild both marts over the loaded table."""
     wh = _warehouse(spark, tables_dir, "session_warehouse_run")

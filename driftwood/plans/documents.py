@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from driftwood.functions.arrays import join_array
+from driftwood.functions.jsonfields import is_json_object, json_value
 from driftwood.functions.text import strip_space
+from driftwood.functions.xmlfields import xml_outline
 
 # Fields of one food record as declared to the XML parser. Every value is
 # text; attributes carry a leading underscore and element text of an
@@ -116,3 +118,28 @@ def flatten_pets(docs: DataFrame, body: str = "body", array_field: str = "pets")
     flat = flatten_columns(records, "_r")
     return flat.withColumn("favFoods", join_array(foods)).withColumn(
         "record_index", F.col("record_index").cast("int"))
+
+
+def _logged(docs: DataFrame, source: str, well_formed: Column, records: Column) -> DataFrame:
+    """Status and number of records of each document; the body stays with those that are set aside."""
+    status = F.when(~well_formed, "malformed").when(records.isNull(), "wrong_shape").otherwise("loaded")
+    rows = docs.select(F.lit(source).alias("source"), "doc_id", "file_name", status.alias("status"),
+                       F.coalesce(records, F.lit(0)).cast("bigint").alias("records"), "body")
+    return rows.withColumn("body", F.when(F.col("status") != "loaded", F.col("body")))
+
+
+def load_log(pets: DataFrame, foods: DataFrame) -> DataFrame:
+    """One row per JSON document of pets and XML document of foods: records found in it, or why it is set aside.
+
+    ``malformed``: the body is not one whole JSON value or XML document, as when it
+    is missing, cut off or goes on after its end. ``wrong_shape``: it is not an
+    object with a list ``pets``, or its root is not ``nutrition``. Columns: ``source,
+    doc_id, file_name, status, records, body``, the last only for documents set aside.
+    """
+    parsed = pets.withColumn("_value", json_value(F.col("body")))
+    listed = F.try_variant_get(F.when(is_json_object(F.col("_value")), F.col("_value")), "$.pets", "array<variant>")
+    pet_log = _logged(parsed, "pets", F.col("_value").isNotNull(), F.when(listed.isNotNull(), F.size(F.filter(listed, is_json_object))))
+    outlined = foods.withColumn("_outline", xml_outline(F.col("body"), "food"))
+    root = F.col("_outline.root")
+    food_log = _logged(outlined, "foods", root.isNotNull(), F.when(root == "nutrition", F.col("_outline.records")))
+    return pet_log.unionByName(food_log)

@@ -20,6 +20,9 @@ from driftwood.operators.quantiles import approx_quantiles, exact_quantiles, str
 NOTED_DATE_FORMATS = ["yyyy-MM-dd HH:mm:ss", "dd-MM-yyyy HH:mm"]
 INDOOR = "In"
 BAND = (0.05, 0.95)
+#: Header of the log's CSV files, and the columns it is read into.
+LOG_HEADER = ["reading_id", "room_id", "noted_date", "temp", "out/in"]
+LOG_COLUMNS = ["reading_id", "room_id", "noted_date", "temp", "out_in"]
 CLEAN_COLUMNS = ["reading_id", "room_id", "noted_date", "temp", "out_in", "date"]
 DAILY_SCHEMA = "date date, avg_temp double, min_temp double, max_temp double, cnt bigint"
 
@@ -59,10 +62,10 @@ def to_clean_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def clean_readings(readings: DataFrame, formats: Sequence[str] = NOTED_DATE_FORMATS) -> DataFrame:
-    """Indoor, parseable, in-band readings; repeats kept."""
+def clean_readings(readings: DataFrame, formats: Sequence[str] = NOTED_DATE_FORMATS, band: DataFrame | None = None) -> DataFrame:
+    """Indoor, parseable, in-band readings; repeats kept. ``band`` is :func:`temp_band` of them, if known."""
     parsed = parsed_indoor(readings, formats)
-    return to_clean_rows(in_band(parsed, temp_band(parsed)))
+    return to_clean_rows(in_band(parsed, band or temp_band(parsed)))
 
 
 def daily_stats(clean: DataFrame) -> DataFrame:
@@ -101,7 +104,7 @@ def extreme_days(daily: DataFrame, k: int = 5) -> DataFrame:
     return top("hot", F.col("avg_temp").desc()).unionByName(top("cold", F.col("avg_temp").asc()))
 
 
-def stage_counts(readings: DataFrame, formats: Sequence[str] = NOTED_DATE_FORMATS) -> DataFrame:
+def stage_counts(readings: DataFrame, formats: Sequence[str] = NOTED_DATE_FORMATS, band: DataFrame | None = None) -> DataFrame:
     """Rows left after each cleaning step: total, indoor, parsed, in band.
 
     One pass over the log counts every stage, after one small aggregation
@@ -110,7 +113,7 @@ def stage_counts(readings: DataFrame, formats: Sequence[str] = NOTED_DATE_FORMAT
     indoor = F.coalesce(F.col("out_in") == F.lit(INDOOR), F.lit(False))
     temp = parse_decimal_number(F.col("temp"))
     parsed = indoor & parse_with_formats(F.col("noted_date"), formats).isNotNull() & temp.isNotNull()
-    band = temp_band(parsed_indoor(readings, formats))
+    band = band or temp_band(parsed_indoor(readings, formats))
     p5, p95 = band.select("p5", "p95").first()
     inside = parsed & (temp > F.lit(p5)) & (temp < F.lit(p95))
     return readings.agg(

@@ -26,6 +26,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -95,6 +96,29 @@ class SessionWarehouse:
             .agg(F.count(F.lit(1)).alias("rows"))
         )
 
+    def rows_between(self, first: dt.date, last: dt.date) -> DataFrame:
+        """Sessions that start on the UTC dates from ``first`` to ``last``; only their partitions are read."""
+        return self.table().filter(F.col("start_date").between(first, last))
+
+    def range_read(self, first: dt.date, last: dt.date) -> DataFrame:
+        """One row on reading a range of start dates: its sessions, and dates and files read and skipped.
+
+        Files read are those that the rows came from. What was skipped comes from the
+        table's file listing, so no file outside the range is opened.
+        """
+        rows = self.rows_between(first, last)
+        read = rows.groupBy("start_date", F.col("_metadata.file_path").alias("file")).count()
+        paths = self.table().inputFiles()
+        names = (unquote(path).rsplit("start_date=", 1)[-1].split("/")[0] for path in paths)
+        skipped = {name for name in names if name[:1].isdigit() and not first <= dt.date.fromisoformat(name) <= last}
+        return read.agg(
+            F.coalesce(F.sum("count"), F.lit(0)).alias("sessions"),
+            F.count_distinct("start_date").alias("dates_read"),
+            F.lit(len(skipped)).cast("bigint").alias("dates_skipped"),
+            F.count(F.lit(1)).alias("files_read"),
+            (F.lit(len(paths)) - F.count(F.lit(1))).cast("bigint").alias("files_skipped"),
+        )
+
     def stage_batch(self, docs: DataFrame, staging: str, clean: Callable[[DataFrame], DataFrame] = sessions.clean_sessions) -> DataFrame:
         """Clean ``docs`` into the load's batch, materialized under ``staging``."""
         batch = clean(docs).withColumn("start_date", start_date())

@@ -1,13 +1,14 @@
 """CSV objects in the dialect of Python's ``csv`` module.
 
 Fields are quoted only when they hold the delimiter, a double quote, CR or
-LF; quotes are doubled; spaces are kept; lines end in CRLF. Every column is
-written as text the caller has already formatted, so the file does not
-depend on Spark's number and time formatting.
-
-Spark's CSV writer turns a line feed inside a quoted field into the line
-separator; its reader turns it back, so multi-part output round-trips. A
-single object is encoded here instead and keeps field bytes exactly.
+LF; quotes are doubled; spaces are kept. Every column is written as text the
+caller has already formatted, so the file does not depend on Spark's number
+and time formatting.
+
+Fields keep their line breaks exactly, whether CR, LF or CRLF. Lines of a single
+object end in CRLF; lines of output in several parts end in LF, as Spark's
+writer turns a line feed inside a field into the line end. Readers name the line
+end for the same reason: when it is detected, a CRLF inside a field becomes LF.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 
 from driftwood.runtime import shared_root
 
+#: Line ends of a single object and of output in several parts.
+OBJECT_LINE_END, PARTS_LINE_END = "\r\n", "\n"
+
 # Stands for NULL on write and read; chosen so no real field equals it.
 _NULL_MARK = "\u0000NULL\u0000"
 
@@ -29,7 +33,7 @@ WRITE_OPTIONS = {
     "escape": '"',
     "escapeQuotes": "true",
     "quoteAll": "false",
-    "lineSep": "\r\n",
+    "lineSep": PARTS_LINE_END,
     "emptyValue": "",
     "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
@@ -48,6 +52,7 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
+    "enforceSchema": "false",
     "encoding": "UTF-8",
 }
 
@@ -117,17 +122,21 @@ def write_csv(
     # the shared folder); the single writing task then only concatenates
     # them in range order instead of sorting every range itself.
     shared_root(spark)
-    lines.checkpoint(eager=True).coalesce(1).write.mode("overwrite").option("lineSep", "\r\n").text(path)
+    lines.checkpoint(eager=True).coalesce(1).write.mode("overwrite").option("lineSep", OBJECT_LINE_END).text(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = None, line_end: str | None = None) -> DataFrame:
     """Read CSV with every column as text; an empty field is the empty string.
 
-    Quoted fields may span lines. ``columns`` fixes the schema (all
-    strings) and skips schema inference. CSV has no NULL, so an absent
-    field reads as the empty string too.
+    Quoted fields may span lines, so a file is read by one task; large inputs
+    come in many files. ``columns`` fixes the schema (all strings), skips schema
+    inference and must match the header of every file. ``line_end`` is what ends
+    a line; without it, it is detected and a CRLF inside a field becomes LF. CSV
+    has no NULL, so an absent field reads as the empty string too.
     """
     reader = spark.read.options(**READ_OPTIONS)
+    if line_end:
+        reader = reader.option("lineSep", line_end)
     if columns:
         reader = reader.schema(", ".join(f"`{c}` string" for c in columns))
     df = reader.csv(path)
