@@ -8,14 +8,16 @@ Not every string is shuffled. Each one is led by an anchor, the ``ANCHOR`` bytes
 it with the smallest hash, and neighbouring strings with the same anchor form a
 piece. Equal strings have equal anchors wherever they stand. So
 
-1. pieces are compared as a whole: one that occurs in an earlier document is
+1. pieces whose anchor stands in a single document hold nothing repeated and go
+   at once. They are most of the pieces, so pieces are found twice rather than stored;
+2. the others are compared as a whole: one that occurs in an earlier document is
    covered, which settles copied passages except at their ends;
-2. single strings are compared only in the first occurrence of each different
+3. single strings are compared only in the first occurrence of each different
    piece, and only where several different pieces share an anchor.
 
-Both comparisons take one minimum per key, aggregated before the shuffle, and join
-it back, which adaptive execution splits where a key is very common. Keys have 128
-bits. What is gathered in one place is at most one document.
+All comparisons take one row per key, aggregated before the shuffle, and join it
+back, which adaptive execution splits where a key is very common. Pieces and strings
+are compared by keys of 128 bits. What is gathered in one place is at most one document.
 
 Null and empty texts stay as they are and count zero bytes. Rows without ``doc_id``
 are neither searched nor cut. Repeated rows (same ``doc_id`` and text) count as one
@@ -36,7 +38,7 @@ from driftwood.llm.storage import Scratch
 from driftwood.llm.textscan import mix, pieces, text_bytes
 
 LENGTH = 50
-ANCHOR = 24
+ANCHOR = 16
 #: Anchors that a string holds.
 _CHOICE = LENGTH - ANCHOR + 1
 _SEEDS = (np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344))
@@ -141,7 +143,9 @@ def _by_document(spans: DataFrame) -> DataFrame:
 def repeated_strings(documents: DataFrame, scratch: Scratch) -> DataFrame:
     """Where strings of earlier documents start: ``doc_id, start, n`` for ``n`` strings from byte ``start`` on."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
-    found = scratch.keep(texts.mapInArrow(find_pieces, _PIECE_DDL))
+    found = texts.mapInArrow(find_pieces, _PIECE_DDL)
+    shared = scratch.keep(found.groupBy("key_b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").select("key_b"))
+    found = scratch.keep(found.join(shared, "key_b", "left_semi").select(*found.columns))
     firsts = scratch.keep(_firsts(found))
     whole = _in_earlier_document(found, firsts.filter("again"))
 
@@ -178,7 +182,9 @@ def remove_repeated_strings(documents: DataFrame, scratch: Scratch) -> DataFrame
 
     The remaining bytes need not be valid UTF-8, as a cut can fall inside a character.
     """
-    spans = scratch.keep(_by_document(repeated_strings(documents, scratch)))
+    searched = Scratch(documents.sparkSession, "repeated_strings")
+    spans = scratch.keep(_by_document(repeated_strings(documents, searched)))
+    searched.clear()
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(spans, F.col("doc_id") == F.col("span_doc"), "left")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
     return rows.select("doc_id", "text", "spans").mapInArrow(_cut, schema)
