@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftwood.runtime import remove_staging, run_dir
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Scratch:
     """Tables of one run under the shared root; each is written once and read back.
@@ -24,9 +26,14 @@ class Scratch:
         return f"{self._root}/{self._count:03d}"
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` and return it read back."""
+        """Write ``df`` and return it read back; the shuffle files of the write are deleted when it is done."""
         path = self.path()
-        df.write.parquet(path)
+        before = self._spark.conf.get(_FREE_SHUFFLES, "false")
+        self._spark.conf.set(_FREE_SHUFFLES, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self._spark.conf.set(_FREE_SHUFFLES, before)
         stored = self._spark.read.schema(df.schema).parquet(path)
         self._kept.append((stored, path))
         return stored
