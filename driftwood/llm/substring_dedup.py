@@ -13,7 +13,9 @@ piece. Equal strings have equal anchors wherever they stand. So
 2. the others are compared as a whole: one that occurs in an earlier document is
    covered, which settles copied passages except at their ends;
 3. single strings are compared only in the first occurrence of each different
-   piece, and only where several different pieces share an anchor.
+   piece, only where several different pieces share an anchor, and only on a side
+   of the anchor where they share ``HALF`` more bytes: a repeated string holds at
+   least that many on one side.
 
 All comparisons take one row per key, aggregated before the shuffle, and join it
 back, which adaptive execution splits where a key is very common. Pieces and strings
@@ -41,9 +43,12 @@ LENGTH = 50
 ANCHOR = 16
 #: Anchors that a string holds.
 _CHOICE = LENGTH - ANCHOR + 1
+HALF = (LENGTH - ANCHOR) // 2
 _SEEDS = (np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344))
-_PIECE = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("n", pa.int32()), ("key_a", pa.int64()), ("key_b", pa.int64())])
-_PIECE_DDL = "doc_id long, start int, n int, key_a long, key_b long"
+_STRINGS = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("n", pa.int32()), ("key_a", pa.int64()), ("key_b", pa.int64())])
+_STRINGS_DDL = "doc_id long, start int, n int, key_a long, key_b long"
+_PIECE, _PIECE_DDL = _STRINGS.append(pa.field("anchor", pa.int32())), f"{_STRINGS_DDL}, anchor int"
+_SIDE, _SIDE_DDL = _STRINGS.remove(3), "doc_id long, start int, n int, key_b long"
 
 
 def _words(raw: np.ndarray) -> np.ndarray:
@@ -70,7 +75,7 @@ def _string_starts(bounds: np.ndarray) -> np.ndarray:
 
 
 def find_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pieces of every document: first string, number of strings, key of the whole and of the anchor."""
+    """The pieces of every document: first string, number of strings, key of the whole and of the anchor, and where that is."""
     for batch in pieces(batches, "text"):
         raw, bounds = text_bytes(batch.column("text"))
         starts = _string_starts(bounds)
@@ -97,6 +102,7 @@ def find_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array(n.astype(np.int32)),
             pa.array(mix(ends[0] + mix(ends[1] + n.astype(np.uint64))).view(np.int64)),
             pa.array(anchors[chosen[first]].view(np.int64)),
+            pa.array((chosen[first] - bounds[row]).astype(np.int32)),
         ]
         yield pa.RecordBatch.from_arrays(columns, schema=_PIECE)
 
@@ -106,11 +112,28 @@ def _covers(start: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.repeat(start - (np.cumsum(n) - n), n) + np.arange(n.sum())
 
 
-def _spans(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray]:
+def _spans(batch: pa.RecordBatch, i: int, fields: tuple[str, ...] = ("start", "n")) -> tuple[np.ndarray, ...]:
     spans = batch.column("spans")[i].values
     if spans is None:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return tuple(spans.field(name).to_numpy(zero_copy_only=False).astype(np.int64) for name in ("start", "n"))
+        return tuple(np.zeros(0, np.int64) for _ in fields)
+    return tuple(spans.field(name).to_numpy(zero_copy_only=False).astype(np.int64) for name in fields)
+
+
+def find_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The strings of each piece in ``spans`` with ``HALF`` bytes before its anchor, and those with as many after it, keyed by these and the anchor."""
+    for batch in pieces(batches, "text"):
+        raw, bounds = text_bytes(batch.column("text"))
+        words = _words(raw)
+        for i in range(batch.num_rows):
+            start, n, anchor = _spans(batch, i, ("start", "n", "anchor"))
+            end = start + n
+            before = np.minimum(end, anchor - HALF + 1), start, anchor - HALF
+            after = end, np.maximum(start, anchor + ANCHOR + HALF - LENGTH), anchor
+            for seed, (stop, first, key) in zip(_SEEDS, (before, after), strict=True):
+                some = stop > first
+                keys = _hashes(words, key[some] + bounds[i], ANCHOR + HALF, seed).view(np.int64)
+                doc = np.full(len(keys), batch.column("doc_id")[i].as_py(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(first[some].astype(np.int32)), pa.array((stop - first)[some].astype(np.int32)), pa.array(keys)], schema=_SIDE)
 
 
 def find_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +145,7 @@ def find_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts = np.unique(_covers(*_spans(batch, i)))
             keys = [pa.array(_hashes(words, starts + bounds[i], LENGTH, seed).view(np.int64)) for seed in _SEEDS]
             same = [pa.array(np.full(len(starts), batch.column("doc_id")[i].as_py(), np.int64)), pa.array(starts.astype(np.int32)), pa.array(np.ones(len(starts), np.int32))]
-            yield pa.RecordBatch.from_arrays([*same, *keys], schema=_PIECE)
+            yield pa.RecordBatch.from_arrays([*same, *keys], schema=_STRINGS)
 
 
 def _in_earlier_document(rows: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -132,27 +155,38 @@ def _in_earlier_document(rows: DataFrame, firsts: DataFrame) -> DataFrame:
 
 def _firsts(rows: DataFrame) -> DataFrame:
     """Each key that occurs, with its first occurrence and whether a later document has it too."""
-    found = F.min(F.struct("doc_id", "start", "n")).alias("first")
+    found = F.min(F.struct(*(name for name in rows.columns if name not in ("key_a", "key_b")))).alias("first")
     return rows.groupBy("key_a", "key_b").agg(found, (F.max("doc_id") > F.min("doc_id")).alias("again"))
 
 
-def _by_document(spans: DataFrame) -> DataFrame:
-    return spans.groupBy(F.col("doc_id").alias("span_doc")).agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+def _by_document(spans: DataFrame, *more: str) -> DataFrame:
+    return spans.groupBy(F.col("doc_id").alias("span_doc")).agg(F.collect_list(F.struct("start", "n", *more)).alias("spans"))
+
+
+def _in_several_documents(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``rows`` whose ``key_b`` occurs in more than one document, stored."""
+    ends = rows.groupBy("key_b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    shared = scratch.keep(ends.filter("first < last").select("key_b"))
+    return scratch.keep(rows.join(shared, "key_b", "left_semi").select(*rows.columns))
 
 
 def repeated_strings(documents: DataFrame, scratch: Scratch) -> DataFrame:
     """Where strings of earlier documents start: ``doc_id, start, n`` for ``n`` strings from byte ``start`` on."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
-    found = texts.mapInArrow(find_pieces, _PIECE_DDL)
-    shared = scratch.keep(found.groupBy("key_b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").select("key_b"))
-    found = scratch.keep(found.join(shared, "key_b", "left_semi").select(*found.columns))
+    found = _in_several_documents(texts.mapInArrow(find_pieces, _PIECE_DDL), scratch)
     firsts = scratch.keep(_firsts(found))
     whole = _in_earlier_document(found, firsts.filter("again"))
 
+    texts = texts.dropDuplicates(["doc_id"])
+
+    def with_texts(spans: DataFrame) -> DataFrame:
+        return texts.join(spans, F.col("doc_id") == F.col("span_doc")).select("doc_id", "text", "spans")
+
     contested = scratch.keep(firsts.groupBy("key_b").count().filter("count > 1").select("key_b"))
     open_pieces = firsts.join(contested, "key_b", "left_semi").select("first.*")
-    searched = texts.dropDuplicates(["doc_id"]).join(_by_document(open_pieces), F.col("doc_id") == F.col("span_doc")).select("doc_id", "text", "spans")
-    strings = scratch.keep(searched.mapInArrow(find_strings, _PIECE_DDL))
+    sides = scratch.keep(with_texts(_by_document(open_pieces, "anchor")).mapInArrow(find_sides, _SIDE_DDL))
+    open_sides = _in_several_documents(sides, scratch)
+    strings = scratch.keep(with_texts(_by_document(open_sides)).mapInArrow(find_strings, _STRINGS_DDL))
     single = _in_earlier_document(strings, scratch.keep(_firsts(strings).filter("again")))
     return whole.union(single)
 
