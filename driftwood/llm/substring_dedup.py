@@ -6,20 +6,20 @@ what is left of it, and never cross documents.
 
 Not every string is shuffled. Each one is led by an anchor, the ``ANCHOR`` bytes in
 it with the smallest hash, and neighbouring strings with the same anchor form a
-piece. Equal strings have equal anchors wherever they stand. So
+piece. Equal strings have equal anchors wherever they stand, so pieces are dealt
+into buckets by anchor and compared there:
 
-1. pieces whose anchor stands in a single document hold nothing repeated and go
-   at once. They are most of the pieces, so pieces are found twice rather than stored;
+1. pieces whose anchor stands in a single document hold nothing repeated;
 2. the others are compared as a whole: one that occurs in an earlier document is
    covered, which settles copied passages except at their ends;
-3. single strings are compared only in the first occurrence of each different
-   piece, only where several different pieces share an anchor, and only on a side
-   of the anchor where they share ``HALF`` more bytes: a repeated string holds at
-   least that many on one side.
+3. single strings are compared only where a piece is in the first document that has
+   it, at every place there, and only on a side of the anchor where it shares
+   ``HALF`` more bytes with another document: a repeated string holds at least that
+   many on one side.
 
-All comparisons take one row per key, aggregated before the shuffle, and join it
-back, which adaptive execution splits where a key is very common. Pieces and strings
-are compared by keys of 128 bits. What is gathered in one place is at most one document.
+A bucket gets one row of packed arrays from each batch of texts, and the number of
+buckets grows with the text, so a bucket stays small. Pieces are compared by keys of
+128 bits and strings by keys of 96.
 
 Null and empty texts stay as they are and count zero bytes. Rows without ``doc_id``
 are neither searched nor cut. Repeated rows (same ``doc_id`` and text) count as one
@@ -29,10 +29,12 @@ document and are treated alike. An empty table gives no rows.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,10 +47,12 @@ ANCHOR = 16
 _CHOICE = LENGTH - ANCHOR + 1
 HALF = (LENGTH - ANCHOR) // 2
 _SEEDS = (np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344))
-_STRINGS = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("n", pa.int32()), ("key_a", pa.int64()), ("key_b", pa.int64())])
-_STRINGS_DDL = "doc_id long, start int, n int, key_a long, key_b long"
-_PIECE, _PIECE_DDL = _STRINGS.append(pa.field("anchor", pa.int32())), f"{_STRINGS_DDL}, anchor int"
-_SIDE, _SIDE_DDL = _STRINGS.remove(3), "doc_id long, start int, n int, key_b long"
+#: Text whose pieces are compared in one bucket.
+BUCKET_BYTES = 16 << 20
+_PIECE = {"anchor_key": "u8", "key": "u8", "doc_id": "i8", "start": "i4", "n": "u1", "anchor": "u1", "before": "u2", "after": "u2"}
+_STRING = {"key": "u8", "more": "u4", "doc_id": "i8", "start": "i4"}
+_SPAN = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("n", pa.int32()), ("bucket", pa.int32())])
+_SPAN_DDL = "doc_id long, start int, n int, bucket int"
 
 
 def _words(raw: np.ndarray) -> np.ndarray:
@@ -74,37 +78,70 @@ def _string_starts(bounds: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(bounds[:-1] - first, counts)
 
 
-def find_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pieces of every document: first string, number of strings, key of the whole and of the anchor, and where that is."""
-    for batch in pieces(batches, "text"):
-        raw, bounds = text_bytes(batch.column("text"))
-        starts = _string_starts(bounds)
-        if not len(starts):
-            continue
-        words = _words(raw)
-        anchors = _hashes(words, slice(0, len(raw)), ANCHOR, _SEEDS[0])
-        # The smallest hash of each string, of equal ones the last: high half hash, low half falling position.
-        order = (anchors & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(raw), 0, -1).astype(np.uint64)
-        width = 1
-        while width < _CHOICE:
-            step = min(width, _CHOICE - width)
-            order = np.minimum(order[:-step], order[step:])
-            width += step
-        chosen = len(raw) - (order[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        first = np.flatnonzero(np.diff(chosen, prepend=-1))
-        n = np.diff(first, append=len(chosen))
-        begin = starts[first]
-        ends = (_hashes(words, begin, LENGTH, _SEEDS[1]), _hashes(words, begin + n - 1, LENGTH, _SEEDS[1]))
-        row = np.searchsorted(bounds, begin, "right") - 1
-        columns = [
-            batch.column("doc_id").take(pa.array(row)),
-            pa.array((begin - bounds[row]).astype(np.int32)),
-            pa.array(n.astype(np.int32)),
-            pa.array(mix(ends[0] + mix(ends[1] + n.astype(np.uint64))).view(np.int64)),
-            pa.array(anchors[chosen[first]].view(np.int64)),
-            pa.array((chosen[first] - bounds[row]).astype(np.int32)),
-        ]
-        yield pa.RecordBatch.from_arrays(columns, schema=_PIECE)
+def _packed(bucket: np.ndarray, fields: dict[str, np.ndarray], types: dict[str, str]) -> pa.RecordBatch:
+    """One row per bucket, with the values of each field as bytes."""
+    order = np.argsort(bucket, kind="stable")
+    buckets, first = np.unique(bucket[order], return_index=True)
+    bounds = np.append(first, len(order))
+    columns = [pa.array(buckets.astype(np.int32))]
+    for name, kind in types.items():
+        values = fields[name].astype(kind)[order]
+        offsets = pa.py_buffer((bounds * values.itemsize).astype(np.int32))
+        columns.append(pa.Array.from_buffers(pa.binary(), len(buckets), [None, offsets, pa.py_buffer(values)]))
+    return pa.RecordBatch.from_arrays(columns, ["bucket", *types])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], types: dict[str, str]) -> dict[str, np.ndarray]:
+    rows = list(batches)
+    return {name: np.frombuffer(b"".join(value for batch in rows for value in batch.column(name).to_pylist()), kind) for name, kind in types.items()}
+
+
+def _take(fields: dict[str, np.ndarray], rows: np.ndarray) -> dict[str, np.ndarray]:
+    return {name: values[rows] for name, values in fields.items()}
+
+
+def piece_finder(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Finds the pieces of every document: first string, number of strings, where the anchor is in the first one, and keys of all of it, the anchor and its sides."""
+
+    def find_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            raw, bounds = text_bytes(batch.column("text"))
+            starts = _string_starts(bounds)
+            if not len(starts):
+                continue
+            words = _words(raw)
+            anchors = _hashes(words, slice(0, len(raw)), ANCHOR, _SEEDS[0])
+            # The smallest hash of each string, of equal ones the last: high half hash, low half falling position.
+            order = (anchors & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(raw), 0, -1).astype(np.uint64)
+            width = 1
+            while width < _CHOICE:
+                step = min(width, _CHOICE - width)
+                order = np.minimum(order[:-step], order[step:])
+                width += step
+            chosen = len(raw) - (order[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            first = np.flatnonzero(np.diff(chosen, prepend=-1))
+            n = np.diff(first, append=len(chosen))
+            begin, at = starts[first], chosen[first]
+            ends = (_hashes(words, begin, LENGTH, _SEEDS[1]), _hashes(words, begin + n - 1, LENGTH, _SEEDS[1]))
+            row = np.searchsorted(bounds, begin, "right") - 1
+            found = {
+                "anchor_key": anchors[at],
+                "key": mix(ends[0] + mix(ends[1] + n.astype(np.uint64))),
+                "doc_id": batch.column("doc_id").to_numpy()[row],
+                "start": begin - bounds[row],
+                "n": n,
+                "anchor": at - begin,
+                "before": _hashes(words, np.maximum(at - HALF, 0), HALF, _SEEDS[0]),
+                "after": _hashes(words, at + ANCHOR, HALF, _SEEDS[1]),
+            }
+            yield _packed(_bucket(found["anchor_key"], buckets), found, _PIECE)
+
+    return find_pieces
+
+
+def _bucket(anchor_key: np.ndarray, buckets: int) -> np.ndarray:
+    """By the low half, as anchors are chosen for a small high half."""
+    return ((anchor_key & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
 
 
 def _covers(start: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -112,96 +149,124 @@ def _covers(start: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.repeat(start - (np.cumsum(n) - n), n) + np.arange(n.sum())
 
 
-def _spans(batch: pa.RecordBatch, i: int, fields: tuple[str, ...] = ("start", "n")) -> tuple[np.ndarray, ...]:
-    spans = batch.column("spans")[i].values
-    if spans is None:
-        return tuple(np.zeros(0, np.int64) for _ in fields)
-    return tuple(spans.field(name).to_numpy(zero_copy_only=False).astype(np.int64) for name in fields)
-
-
-def find_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The strings of each piece in ``spans`` with ``HALF`` bytes before its anchor, and those with as many after it, keyed by these and the anchor."""
-    for batch in pieces(batches, "text"):
-        raw, bounds = text_bytes(batch.column("text"))
-        words = _words(raw)
-        for i in range(batch.num_rows):
-            start, n, anchor = _spans(batch, i, ("start", "n", "anchor"))
-            end = start + n
-            before = np.minimum(end, anchor - HALF + 1), start, anchor - HALF
-            after = end, np.maximum(start, anchor + ANCHOR + HALF - LENGTH), anchor
-            for seed, (stop, first, key) in zip(_SEEDS, (before, after), strict=True):
-                some = stop > first
-                keys = _hashes(words, key[some] + bounds[i], ANCHOR + HALF, seed).view(np.int64)
-                doc = np.full(len(keys), batch.column("doc_id")[i].as_py(), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(first[some].astype(np.int32)), pa.array((stop - first)[some].astype(np.int32)), pa.array(keys)], schema=_SIDE)
+def _in_several_documents(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether the key of each row occurs in more than one document."""
+    if not len(key):
+        return np.zeros(0, bool)
+    order = np.argsort(key)
+    ordered, docs = key[order], doc[order]
+    edges = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    several = np.minimum.reduceat(docs, edges) < np.maximum.reduceat(docs, edges)
+    found = np.empty(len(key), bool)
+    found[order] = np.repeat(several, np.diff(edges, append=len(key)))
+    return found
+
+
+def _in_earlier_document(doc: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """Whether a smaller document has the same keys as each row."""
+    order = np.lexsort((doc, *keys))
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[order][1:] != key[order][:-1]
+    first = doc[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    found = np.empty(len(order), bool)
+    found[order] = doc[order] > first
+    return found
+
+
+def _span_rows(doc: np.ndarray, start: np.ndarray, n: np.ndarray, bucket: pa.Array | None = None) -> pa.RecordBatch:
+    bucket = pa.nulls(len(doc), pa.int32()) if bucket is None else bucket
+    return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), bucket], schema=_SPAN)
+
+
+def piece_comparer(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Finds the strings that stand in an earlier document, without ``bucket``, and those still to be compared one by one, with it."""
+
+    def compare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = _unpacked(batches, _PIECE)
+        found = _take(found, _in_several_documents(found["anchor_key"], found["doc_id"]))
+        again = _in_earlier_document(found["doc_id"], found["key"], found["anchor_key"])
+        yield _span_rows(*(found[name][again] for name in ("doc_id", "start", "n")))
+        found = _take(found, ~again)
+        start, n = found["start"].astype(np.int64), found["n"].astype(np.int64)
+        middle = np.clip(start + found["anchor"] - HALF + 1, start, start + n)
+        for side, first, stop in (("before", start, middle), ("after", middle, start + n)):
+            some = np.flatnonzero(stop > first)
+            key = mix(found["anchor_key"][some] + found[side][some].astype(np.uint64))
+            some = some[_in_several_documents(key, found["doc_id"][some])]
+            bucket = _bucket(found["anchor_key"][some], buckets).astype(np.int32)
+            yield _span_rows(found["doc_id"][some], first[some], (stop - first)[some], pa.array(bucket))
+
+    return compare_pieces
+
+
+def _spans(batch: pa.RecordBatch, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All ``spans`` of a batch: their row, start in the bytes of the batch, number of strings, and bucket."""
+    lists = batch.column("spans")
+    row = np.repeat(np.arange(batch.num_rows), pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+    flat = pc.list_flatten(lists)
+    start, n, bucket = (pc.fill_null(pc.struct_field(flat, name), 0).to_numpy(zero_copy_only=False).astype(np.int64) for name in ("start", "n", "bucket"))
+    return row, start + bounds[row], n, bucket
 
 
 def find_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every single string in the ``spans`` of each document, with its two keys."""
+    """Every single string in the ``spans`` of each document, with its keys."""
     for batch in pieces(batches, "text"):
         raw, bounds = text_bytes(batch.column("text"))
         words = _words(raw)
-        for i in range(batch.num_rows):
-            starts = np.unique(_covers(*_spans(batch, i)))
-            keys = [pa.array(_hashes(words, starts + bounds[i], LENGTH, seed).view(np.int64)) for seed in _SEEDS]
-            same = [pa.array(np.full(len(starts), batch.column("doc_id")[i].as_py(), np.int64)), pa.array(starts.astype(np.int32)), pa.array(np.ones(len(starts), np.int32))]
-            yield pa.RecordBatch.from_arrays([*same, *keys], schema=_STRINGS)
-
+        row, start, n, bucket = _spans(batch, bounds)
+        at, row = _covers(start, n), np.repeat(row, n)
+        key, more = (_hashes(words, at, LENGTH, seed) for seed in _SEEDS)
+        found = {"key": key, "more": more & np.uint64(0xFFFFFFFF), "doc_id": batch.column("doc_id").to_numpy()[row], "start": at - bounds[row]}
+        yield _packed(np.repeat(bucket, n), found, _STRING)
 
-def _in_earlier_document(rows: DataFrame, firsts: DataFrame) -> DataFrame:
-    key = ["key_a", "key_b"]
-    return rows.join(firsts.select(*key, F.col("first.doc_id").alias("first_doc")), key).filter("doc_id > first_doc").select("doc_id", "start", "n")
 
+def compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The strings that stand in an earlier document, neighbours as one row."""
+    found = _unpacked(batches, _STRING)
+    found = _take(found, _in_earlier_document(found["doc_id"], found["more"], found["key"]))
+    found = _take(found, np.lexsort((found["start"], found["doc_id"])))
+    doc, start = found["doc_id"], found["start"]
+    if len(doc):
+        first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)))
+        last = np.append(first[1:], len(doc)) - 1
+        yield _span_rows(doc[first], start[first], start[last] - start[first] + 1)
 
-def _firsts(rows: DataFrame) -> DataFrame:
-    """Each key that occurs, with its first occurrence and whether a later document has it too."""
-    found = F.min(F.struct(*(name for name in rows.columns if name not in ("key_a", "key_b")))).alias("first")
-    return rows.groupBy("key_a", "key_b").agg(found, (F.max("doc_id") > F.min("doc_id")).alias("again"))
 
+def _by_document(spans: DataFrame) -> DataFrame:
+    return spans.groupBy(F.col("doc_id").alias("span_doc")).agg(F.collect_list(F.struct("start", "n", "bucket")).alias("spans"))
 
-def _by_document(spans: DataFrame, *more: str) -> DataFrame:
-    return spans.groupBy(F.col("doc_id").alias("span_doc")).agg(F.collect_list(F.struct("start", "n", *more)).alias("spans"))
 
-
-def _in_several_documents(rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ``rows`` whose ``key_b`` occurs in more than one document, stored."""
-    ends = rows.groupBy("key_b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = scratch.keep(ends.filter("first < last").select("key_b"))
-    return scratch.keep(rows.join(shared, "key_b", "left_semi").select(*rows.columns))
+def _packed_ddl(types: dict[str, str]) -> str:
+    return ", ".join(["bucket int", *(f"`{name}` binary" for name in types)])
 
 
 def repeated_strings(documents: DataFrame, scratch: Scratch) -> DataFrame:
     """Where strings of earlier documents start: ``doc_id, start, n`` for ``n`` strings from byte ``start`` on."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
-    found = _in_several_documents(texts.mapInArrow(find_pieces, _PIECE_DDL), scratch)
-    firsts = scratch.keep(_firsts(found))
-    whole = _in_earlier_document(found, firsts.filter("again"))
-
-    texts = texts.dropDuplicates(["doc_id"])
-
-    def with_texts(spans: DataFrame) -> DataFrame:
-        return texts.join(spans, F.col("doc_id") == F.col("span_doc")).select("doc_id", "text", "spans")
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    buckets = max(ceil(size / BUCKET_BYTES), int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    contested = scratch.keep(firsts.groupBy("key_b").count().filter("count > 1").select("key_b"))
-    open_pieces = firsts.join(contested, "key_b", "left_semi").select("first.*")
-    sides = scratch.keep(with_texts(_by_document(open_pieces, "anchor")).mapInArrow(find_sides, _SIDE_DDL))
-    open_sides = _in_several_documents(sides, scratch)
-    strings = scratch.keep(with_texts(_by_document(open_sides)).mapInArrow(find_strings, _STRINGS_DDL))
-    single = _in_earlier_document(strings, scratch.keep(_firsts(strings).filter("again")))
-    return whole.union(single)
+    found = texts.mapInArrow(piece_finder(buckets), _packed_ddl(_PIECE)).repartitionById(buckets, F.col("bucket"))
+    compared = scratch.keep(found.mapInArrow(piece_comparer(buckets), _SPAN_DDL))
+    undecided = _by_document(compared.filter("bucket IS NOT NULL"))
+    parts = texts.join(undecided, F.col("doc_id") == F.col("span_doc")).select("doc_id", "text", "spans")
+    strings = parts.mapInArrow(find_strings, _packed_ddl(_STRING)).repartitionById(buckets, F.col("bucket"))
+    return compared.filter("bucket IS NULL").union(strings.mapInArrow(compare_strings, _SPAN_DDL))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "text"):
         raw, bounds = text_bytes(batch.column("text"))
+        _, start, n, _ = _spans(batch, bounds)
+        edges = np.zeros(len(raw) + 1, np.int64)
+        np.add.at(edges, start, 1)
+        np.add.at(edges, start + n + LENGTH - 1, -1)
+        covered = np.cumsum(edges[:-1]) > 0
         kept, removed, runs = [], [], []
         for i in range(batch.num_rows):
-            own = raw[bounds[i] : bounds[i + 1]]
-            start, n = _spans(batch, i)
-            edges = np.zeros(len(own) + 1, np.int64)
-            np.add.at(edges, start, 1)
-            np.add.at(edges, start + n + LENGTH - 1, -1)
-            gone = np.cumsum(edges[:-1]) > 0
+            own, gone = raw[bounds[i] : bounds[i + 1]], covered[bounds[i] : bounds[i + 1]]
             kept.append(own[~gone].tobytes())
             removed.append(int(gone.sum()))
             runs.append(int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()))

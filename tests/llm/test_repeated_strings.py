@@ -46,6 +46,21 @@ def test_removed_bytes_equal_brute_force(spark):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in found} == _expected(rows)
 
 
+def test_passage_that_stands_twice_in_its_first_document(spark):
+    draw = random.Random(7)
+
+    def text(size):
+        return "".join(draw.choices("abcdefghij klmno", k=size))
+
+    rows = []
+    for doc in range(0, 60, 2):
+        shared = text(draw.randint(50, 70))
+        passage = text(60) + shared + text(60)
+        rows += [(doc, text(40) + shared + text(40)), (doc + 1, passage + text(9) + passage)]
+    found = substring_dedup.remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string"), Scratch(spark, "test")).collect()
+    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in found} == _expected(rows)
+
+
 def test_no_documents_and_documents_without_id(spark):
     schema = "doc_id long, text string"
     assert substring_dedup.remove_repeated_strings(spark.createDataFrame([], schema), Scratch(spark, "test")).count() == 0
