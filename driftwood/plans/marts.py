@@ -107,10 +107,12 @@ def page_action_popularity(sessions: DataFrame) -> DataFrame:
     """Per date and page or action: element count (hits) and distinct users.
 
     The distinct count is planned as an aggregation on (item, user) first,
-    then on item, so each shuffle carries at most one row per pair.
+    then on item, so each shuffle carries at most one row per pair. Sessions
+    are first dealt out by user in parts of limited size: a task holds all its
+    pairs in memory, and a file read by one task can hold millions of sessions.
     """
     return (
-        session_items(sessions)
+        session_items(sessions.select("start_time", "user_id", "pages_visited", "actions").hint("rebalance", "user_id"))
         .groupBy(*POPULARITY_KEYS)
         .agg(F.count(F.lit(1)).alias("hits"), F.count_distinct("user_id").alias("unique_users"))
     )

@@ -234,7 +234,8 @@ class SessionWarehouse:
 
     def build_popularity_mart(self) -> DataFrame:
         mart = marts.page_action_popularity(self.table())
-        return replace_table(mart, self.popularity_path, marts.POPULARITY_SCHEMA)
+        with runtime.small_parts(self.spark):
+            return replace_table(mart, self.popularity_path, marts.POPULARITY_SCHEMA)
 
     def run(self, docs: DataFrame, clock: dt.datetime) -> tuple[DataFrame, DataFrame]:
         """Check the source, load, then rebuild both marts over the loaded table."""

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "driftwood"
+_PART_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -26,6 +29,17 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def small_parts(spark: SparkSession, size: str = "16m") -> Iterator[None]:
+    """Shuffle parts of about ``size`` for what runs inside, where tasks need many times their input in memory."""
+    before = spark.conf.get(_PART_SIZE)
+    spark.conf.set(_PART_SIZE, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PART_SIZE, before)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job output, staging and checkpoints.
 

@@ -99,3 +99,10 @@ def test_load_rewrites_only_touched_date_partitions(spark, sf0001, tmp_path):
         assert after[d] == before[d]
     for d in touched & set(before):
         assert after[d] != before[d]
+
+
+def test_popularity_deals_out_sessions_before_it_pairs_items_with_users(spark, sf001):
+    runtime.configure(spark)
+    stored = spark.read.parquet(os.path.join(sf001, "stored_sessions.parquet")).coalesce(1)
+    plan = _plan(marts.page_action_popularity(stored))
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan.split("Generate inline")[1]
