@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from driftwood.operators.merge import VersionedTable
 from driftwood.plans import marts, sessions
+from driftwood.runtime import small_parts
 from driftwood.sinks.tables import conform, partition_values, read_partitioned, read_partitions, write_partitioned
 
 
@@ -65,7 +66,8 @@ class StreamingSessionStore:
             write_partitioned(activity, self.activity_path, ["activity_date"], only_touched=only_touched)
         if "popularity" in self.marts_kept:
             popularity = conform(marts.page_action_popularity(rows), marts.POPULARITY_SCHEMA)
-            write_partitioned(popularity, self.popularity_path, ["activity_date"], only_touched=only_touched)
+            with small_parts(self.spark):
+                write_partitioned(popularity, self.popularity_path, ["activity_date"], only_touched=only_touched)
 
     def activity_mart(self) -> DataFrame:
         return conform(read_partitioned(self.spark, self.activity_path), marts.ACTIVITY_SCHEMA)
