@@ -18,8 +18,14 @@ into buckets by anchor and compared there:
    many on one side.
 
 A bucket gets one row of packed arrays from each batch of texts, and the number of
-buckets grows with the text, so a bucket stays small. Pieces are compared by keys of
-128 bits and strings by keys of 96.
+buckets grows with the text, so a bucket stays small. Pieces and strings are compared
+by keys of 128 bits.
+
+What lies on disk between the steps stays below twice the text. Pieces take more room
+than anything else, so each of ``ROUNDS`` shares of the anchors is shuffled and
+compared on its own, which reads the texts once more for each share. Strings to be
+compared singly travel as passages and not as keys, since neighbours have all bytes
+but one in common.
 
 Null and empty texts stay as they are and count zero bytes. Rows without ``doc_id``
 are neither searched nor cut. Repeated rows (same ``doc_id`` and text) count as one
@@ -30,6 +36,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -49,8 +56,10 @@ HALF = (LENGTH - ANCHOR) // 2
 _SEEDS = (np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344))
 #: Text whose pieces are compared in one bucket.
 BUCKET_BYTES = 16 << 20
+#: Shares of the anchors whose pieces are shuffled and compared one after another.
+ROUNDS = 2
 _PIECE = {"anchor_key": "u8", "key": "u8", "doc_id": "i8", "start": "i4", "n": "u1", "anchor": "u1", "before": "u2", "after": "u2"}
-_STRING = {"key": "u8", "more": "u4", "doc_id": "i8", "start": "i4"}
+_PASSAGE = {"doc_id": "i8", "start": "i4", "n": "u1"}
 _SPAN = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("n", pa.int32()), ("bucket", pa.int32())])
 _SPAN_DDL = "doc_id long, start int, n int, bucket int"
 
@@ -100,8 +109,8 @@ def _take(fields: dict[str, np.ndarray], rows: np.ndarray) -> dict[str, np.ndarr
     return {name: values[rows] for name, values in fields.items()}
 
 
-def piece_finder(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Finds the pieces of every document: first string, number of strings, where the anchor is in the first one, and keys of all of it, the anchor and its sides."""
+def piece_finder(buckets: int, share: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Finds the pieces of every document whose anchors are in one of ``ROUNDS`` shares: first string, number of strings, where the anchor is in the first one, and keys of all of it, the anchor and its sides."""
 
     def find_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -121,6 +130,11 @@ def piece_finder(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
             chosen = len(raw) - (order[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
             first = np.flatnonzero(np.diff(chosen, prepend=-1))
             n = np.diff(first, append=len(chosen))
+            bucket = _bucket(anchors[chosen[first]], buckets * ROUNDS)
+            own = bucket % ROUNDS == share
+            if not own.any():
+                continue
+            first, n, bucket = first[own], n[own], bucket[own] // ROUNDS
             begin, at = starts[first], chosen[first]
             ends = (_hashes(words, begin, LENGTH, _SEEDS[1]), _hashes(words, begin + n - 1, LENGTH, _SEEDS[1]))
             row = np.searchsorted(bounds, begin, "right") - 1
@@ -134,7 +148,7 @@ def piece_finder(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                 "before": _hashes(words, np.maximum(at - HALF, 0), HALF, _SEEDS[0]),
                 "after": _hashes(words, at + ANCHOR, HALF, _SEEDS[1]),
             }
-            yield _packed(_bucket(found["anchor_key"], buckets), found, _PIECE)
+            yield _packed(bucket, found, _PIECE)
 
     return find_pieces
 
@@ -210,24 +224,31 @@ def _spans(batch: pa.RecordBatch, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     return row, start + bounds[row], n, bucket
 
 
-def find_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every single string in the ``spans`` of each document, with its keys."""
+def find_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of all strings in each of the ``spans`` of a document, once for all that overlap."""
     for batch in pieces(batches, "text"):
         raw, bounds = text_bytes(batch.column("text"))
-        words = _words(raw)
         row, start, n, bucket = _spans(batch, bounds)
-        at, row = _covers(start, n), np.repeat(row, n)
-        key, more = (_hashes(words, at, LENGTH, seed) for seed in _SEEDS)
-        found = {"key": key, "more": more & np.uint64(0xFFFFFFFF), "doc_id": batch.column("doc_id").to_numpy()[row], "start": at - bounds[row]}
-        yield _packed(np.repeat(bucket, n), found, _STRING)
+        order = np.argsort(bucket, kind="stable")
+        row, start, n, bucket = row[order], start[order], n[order], bucket[order]
+        packed = _packed(bucket, {"doc_id": batch.column("doc_id").to_numpy()[row], "start": start - bounds[row], "n": n}, _PASSAGE)
+        size = n + LENGTH - 1
+        first = np.flatnonzero(np.diff(bucket, prepend=-1))
+        offsets = np.append(0, np.cumsum(size))[np.append(first, len(bucket))]
+        text = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(raw[_covers(start, size)])])
+        yield pa.RecordBatch.from_arrays([*packed.columns, text], [*packed.schema.names, "text"])
 
 
 def compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The strings that stand in an earlier document, neighbours as one row."""
-    found = _unpacked(batches, _STRING)
-    found = _take(found, _in_earlier_document(found["doc_id"], found["more"], found["key"]))
-    found = _take(found, np.lexsort((found["start"], found["doc_id"])))
-    doc, start = found["doc_id"], found["start"]
+    """The single strings of all passages that stand in an earlier document, neighbours as one row."""
+    found = _unpacked(batches, _PASSAGE | {"text": "u1"})
+    n = found["n"].astype(np.int64)
+    size = n + LENGTH - 1
+    words, at = _words(found["text"]), _covers(np.cumsum(size) - size, n)
+    again = _in_earlier_document(np.repeat(found["doc_id"], n), *(_hashes(words, at, LENGTH, seed) for seed in _SEEDS))
+    doc, start = np.repeat(found["doc_id"], n)[again], _covers(found["start"].astype(np.int64), n)[again]
+    order = np.lexsort((start, doc))
+    doc, start = doc[order], start[order]
     if len(doc):
         first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)))
         last = np.append(first[1:], len(doc)) - 1
@@ -246,14 +267,20 @@ def repeated_strings(documents: DataFrame, scratch: Scratch) -> DataFrame:
     """Where strings of earlier documents start: ``doc_id, start, n`` for ``n`` strings from byte ``start`` on."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    buckets = max(ceil(size / BUCKET_BYTES), int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    least = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(ceil(size / BUCKET_BYTES), least)
+
+    def compare_share(share: int) -> DataFrame:
+        per_round = max(ceil(buckets / ROUNDS), least)
+        found = texts.mapInArrow(piece_finder(per_round, share), _packed_ddl(_PIECE)).repartitionById(per_round, F.col("bucket"))
+        return scratch.keep(found.mapInArrow(piece_comparer(buckets), _SPAN_DDL))
 
-    found = texts.mapInArrow(piece_finder(buckets), _packed_ddl(_PIECE)).repartitionById(buckets, F.col("bucket"))
-    compared = scratch.keep(found.mapInArrow(piece_comparer(buckets), _SPAN_DDL))
+    compared = reduce(DataFrame.union, [compare_share(share) for share in range(ROUNDS)])
     undecided = _by_document(compared.filter("bucket IS NOT NULL"))
     parts = texts.join(undecided, F.col("doc_id") == F.col("span_doc")).select("doc_id", "text", "spans")
-    strings = parts.mapInArrow(find_strings, _packed_ddl(_STRING)).repartitionById(buckets, F.col("bucket"))
-    return compared.filter("bucket IS NULL").union(strings.mapInArrow(compare_strings, _SPAN_DDL))
+    passages = scratch.keep(parts.mapInArrow(find_passages, _packed_ddl(_PASSAGE | {"text": "u1"})))
+    strings = passages.repartitionById(buckets, F.col("bucket")).mapInArrow(compare_strings, _SPAN_DDL)
+    return compared.filter("bucket IS NULL").union(strings)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,8 @@
 import hashlib
 import random
 
+import pyarrow as pa
+
 from driftwood.llm import substring_dedup
 from driftwood.llm.storage import Scratch
 
@@ -66,3 +68,13 @@ def test_no_documents_and_documents_without_id(spark):
     assert substring_dedup.remove_repeated_strings(spark.createDataFrame([], schema), Scratch(spark, "test")).count() == 0
     documents = spark.createDataFrame([(None, "y" * 60), (1, "y" * 60)], schema)
     assert [r["n_removed"] for r in substring_dedup.remove_repeated_strings(documents, Scratch(spark, "test")).collect()] == [0, 0]
+
+
+def test_comparing_moves_half_of_the_pieces_at_once_and_few_bytes_for_a_string():
+    text = "".join(random.Random(3).choices("abcdefghij klmno", k=100_000))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [text]})
+    shares = [sum(found.nbytes for found in substring_dedup.piece_finder(8, share)([batch])) for share in range(substring_dedup.ROUNDS)]
+    assert max(shares) < 0.6 * sum(shares)
+    spans = [[{"start": start, "n": 17, "bucket": start % 5} for start in range(0, 90_000, 40)]]
+    passages = list(substring_dedup.find_passages([batch.append_column("spans", pa.array(spans))]))
+    assert sum(found.nbytes for found in passages) < 6 * 17 * len(spans[0])
