@@ -28,6 +28,10 @@ from driftwood.llm.textscan import hash_spans, pieces, take_ranges, text_bytes
 
 #: Distinct merged pre-tokens that a worker remembers before it starts afresh.
 REMEMBERED = 600_000
+#: Of these, how many are held as Python objects, which take ten times the memory of packed ones.
+UNPACKED = 30_000
+#: Text encoded at once, which bounds the work arrays of a worker.
+_PIECE = 1 << 20
 
 
 def read_ranks(spark: SparkSession, path: str) -> list[bytes]:
@@ -75,7 +79,26 @@ class SpanEncoder:
     """Turns the pre-tokens of a batch into ids; subclasses say how a missing one is encoded."""
 
     def __init__(self) -> None:
-        self._known: dict[int, bytes] = {}
+        self._recent: dict[int, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no packed pre-tokens: their sorted hashes, and where in ``_packed_ids`` the ids of each are."""
+        self._keys = np.empty(0, np.uint64)
+        self._begins, self._lengths = np.empty(0, np.int32), np.empty(0, np.int32)
+        self._packed_ids = np.empty(0, "<u4")
+
+    def _pack_recent(self) -> None:
+        if len(self._keys) + len(self._recent) > REMEMBERED:
+            self._forget()
+        keys = np.concatenate([self._keys, np.fromiter(self._recent, np.uint64, len(self._recent))])
+        lengths = np.concatenate([self._lengths, np.fromiter(map(len, self._recent.values()), np.int32, len(self._recent)) // 4])
+        added = lengths[len(self._keys) :]
+        begins = np.concatenate([self._begins, len(self._packed_ids) + np.cumsum(added) - added])
+        self._packed_ids = np.concatenate([self._packed_ids, np.frombuffer(b"".join(self._recent.values()), "<u4")])
+        order = np.argsort(keys)
+        self._keys, self._begins, self._lengths = keys[order], begins[order].astype(np.int32), lengths[order]
+        self._recent = {}
 
     def whole(self, hashes: np.ndarray) -> np.ndarray:
         """The id of each pre-token that is known to be a single id, else -1."""
@@ -101,19 +124,26 @@ class SpanEncoder:
         if not len(missing):
             return single, counts
         distinct, first, inverse = np.unique(hashes[missing], return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self._known]
+        slots = np.searchsorted(self._keys, distinct)
+        packed = np.zeros(len(distinct), bool)
+        inside = slots < len(self._keys)
+        packed[inside] = self._keys[slots[inside]] == distinct[inside]
+        slots, places = slots[packed], missing[first[~packed]]
+        keys = distinct[~packed].tolist()
+        new = [i for i, key in enumerate(keys) if key not in self._recent]
         if new:
-            if len(self._known) + len(new) > REMEMBERED:
-                self._known = {}
-                new = list(range(len(keys)))
-            places = missing[first]
             found = self.encode_missing([token_at(places[i]) for i in new])
-            self._known.update(zip((keys[i] for i in new), found, strict=True))
-        packed = [self._known[key] for key in keys]
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        flat = np.frombuffer(b"".join(packed), "<u4")
+            self._recent.update(zip((keys[i] for i in new), found, strict=True))
+        others = [self._recent[key] for key in keys]
+        lengths = np.empty(len(distinct), np.int64)
+        lengths[packed] = self._lengths[slots]
+        lengths[~packed] = np.fromiter(map(len, others), np.int64, len(others)) // 4
         begins = np.cumsum(lengths) - lengths
+        flat = np.empty(int(lengths.sum()), "<u4")
+        flat[take_ranges(begins[packed], lengths[packed])] = self._packed_ids[take_ranges(self._begins[slots], lengths[packed])]
+        flat[take_ranges(begins[~packed], lengths[~packed])] = np.frombuffer(b"".join(others), "<u4")
+        if len(self._recent) > UNPACKED:
+            self._pack_recent()
         counts[missing] = lengths[inverse]
         ids = np.empty(int(counts.sum()), np.int64)
         ends = np.cumsum(counts)
@@ -210,7 +240,7 @@ def encode(documents: DataFrame, tokens: list[bytes], text: str = "text", ids: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.encoder()
-        for piece in pieces(batches, text):
+        for piece in pieces(batches, text, _PIECE):
             column = encoder.encode(piece.column(text))
             yield pa.RecordBatch.from_arrays([*piece.columns, column], names=[*piece.schema.names, ids])
 

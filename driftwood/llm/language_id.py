@@ -41,7 +41,7 @@ REJECT_FROM = 0.7
 SHORT_TEXT = 200
 UNKNOWN = "und"
 _SPACE = np.uint32(32)
-_PIECE = 1 << 20
+_PIECE = 1 << 19
 _letters: np.ndarray | None = None
 
 

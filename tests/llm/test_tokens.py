@@ -3,9 +3,11 @@
 import base64
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -38,6 +40,19 @@ def test_bpe_equals_the_reference_library_and_decodes_exactly(spark, texts):
         assert bytes(row["decoded"]) == (row["text"] or "").encode()
 
 
+
+def test_remembered_pre_tokens_take_little_memory():
+    tokens = [bytes([i]) for i in range(256)]
+    encoder = bpe.RankEncoder(tokens, bpe.vocabulary_table(tokens))
+    numbers = pa.array([" ".join(f"{i:07d}" for i in range(start, start + 1000)) for start in range(0, 100_000, 1000)])
+    tracemalloc.start()
+    for i in range(len(numbers)):
+        encoder.encode(numbers.slice(i, 1))
+    used, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert used < 100 * 100_000
+    assert encoder.encode(numbers).to_pylist() == [list(text.encode()) for text in numbers.to_pylist()]
+
 def test_token_files_hold_the_library_ids_in_document_order(spark, texts, tmp_path):
     with open(os.path.join(FOLDER, "byte_bpe_50k.json"), encoding="utf-8") as file:
         definition = file.read()
