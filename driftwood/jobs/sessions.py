@@ -59,7 +59,8 @@ def user_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_action_popularity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily hits and unique users per page and action, refreshed in place."""
     mart = marts.page_action_popularity(_stored(spark, tables_dir))
-    return replace_table(mart, runtime.published_path(spark, "page_action_popularity_daily"), marts.POPULARITY_SCHEMA)
+    with runtime.small_parts(spark):
+        return replace_table(mart, runtime.published_path(spark, "page_action_popularity_daily"), marts.POPULARITY_SCHEMA)
 
 
 def activity_from_docs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "driftwood"
 _PART_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_FIRST_PARTS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -31,13 +32,20 @@ def configure(spark: SparkSession) -> SparkSession:
 
 @contextmanager
 def small_parts(spark: SparkSession, size: str = "16m") -> Iterator[None]:
-    """Shuffle parts of about ``size`` for what runs inside, where tasks need many times their input in memory."""
-    before = spark.conf.get(_PART_SIZE)
-    spark.conf.set(_PART_SIZE, size)
+    """Shuffle parts of about ``size`` for what runs inside, where tasks need many times their input in memory.
+
+    Parts that are grouped by key can be merged but not split, so rows are first
+    dealt into many parts; otherwise the parts would grow with the input.
+    """
+    settings = {_PART_SIZE: size, _FIRST_PARTS: "1000"}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_PART_SIZE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def shared_root(spark: SparkSession) -> str:
