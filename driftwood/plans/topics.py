republish_clean_events: parse a record once, not once per use in the filter

Symptom: republishing clean events took 11748 task seconds per GB of topic records.
Evidence: the filter on a record's reason was moved down to the scan with a copy of the JSON parsing for every use of a field, 100 parses in one generated method of 38 KB, too long for the JVM to compile.
Fix: the reason now comes out of a generator, so the filter stays above it and reads the finished value.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1557 -> 239 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 135 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8086 -> 634 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 432 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1517 -> 228 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 130 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -88,7 +88,10 @@ def bad_record_reasons(records: DataFrame) -> DataFrame:
         .when(wrong, F.lit("bad_type"))
         .when(~F.coalesce(valid_time, F.lit(False)), F.lit("bad_time"))
     )
-    return p.withColumn("reason", reason)
+    # Spark moves a filter on ``reason`` down to the source, with a copy of the parsing for every
+    # use of a field in it. A filter on what a generator returns stays above it.
+    judged = p.withColumn("reason", reason)
+    return judged.select(*p.columns, F.stack(F.lit(1), F.col("reason")).alias("reason"))
 
 
 def bad_records(records: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from driftwood.jobs import topics as jobs
 from driftwood.jobs import topics_sql as sql
@@ -90,3 +91,34 @@ def test_published_events_read_back_through_the_decoder(spark, sf001, tmp_path):
     assert rows_of(back.drop("kafka_key")) == rows_of(good.drop("kafka_key"))
     assert back.filter("kafka_key <> cast(event_id as string)").count() == 0
     assert topics.bad_records(msgs).count() == 0
+
+
+def test_values_are_parsed_as_often_with_a_filter_on_their_reason_as_without(spark, sf001):
+    recs = spark.read.parquet(f"{sf001}/topic_records.parquet")
+    times = {name: plan(recs)._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+             for name, plan in [("all", topics.decode_events), ("good", topics.good_events), ("bad", topics.bad_records)]}
+    assert times["all"] > 0 and times["good"] == times["bad"] == times["all"]
+
+
+def test_odd_records_are_good_or_have_a_reason(spark):
+    # Made-up topic values; the first two are the same event, published twice.
+    event = '{"event_id": 1, "student": "", "course": "C", "score": -5, "event_time": "2025-01-01T00:00:00.5+02:00"}'
+    values = [
+        event,
+        event,
+        event + " {}",
+        "{}",
+        event.replace('"C"', "null"),
+        event.replace('"C"', '["C"]'),
+        event.replace("-5", "5.0"),
+        event.replace("-5", "3000000000"),
+        event.replace('"C"', "7").replace("-5", "null"),
+        event.replace("2025-01-01", "2025-02-30"),
+        event.replace("+02:00", ""),
+    ]
+    recs = _records(spark, values).withColumn("key", F.lit(None).cast("binary"))
+    good = [tuple(row) for row in topics.good_events(recs).collect()]
+    assert good == [(None, 1, "", "C", -5, "2025-01-01T00:00:00.5+02:00")] * 2
+    assert [row["reason"] for row in topics.bad_records(recs).orderBy("offset").collect()] == [
+        "not_json", "missing_field", "missing_field", "bad_type", "bad_type", "bad_type", "missing_field", "bad_time",
+        "bad_time"]
