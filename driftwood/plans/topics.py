@@ -62,36 +62,34 @@ def decode_events(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def bad_record_reasons(records: DataFrame) -> DataFrame:
-    """Adds ``reason``: why a record is not a complete, well-typed event (NULL when it is).
+    """Adds the decoded event and ``reason``: why a record is not a complete, well-typed event (NULL when it is).
 
     In order: null_value (NULL or empty), not_json (not a JSON object),
     missing_field (absent or JSON null), bad_type, bad_time (event_time not
     a valid instant; seconds of 60 and over are invalid).
     """
     p = with_payload(records)
-    v = F.col("payload")
-    types = {name: _field_type(v, name) for name, _ in EVENT_FIELDS}
+    events = _event_columns(p, tuple(p.columns))
     missing = F.lit(False)
-    wrong = F.lit(False)
-    for name, kind in EVENT_FIELDS:
-        t = types[name]
+    incomplete = F.lit(False)
+    for name, _ in EVENT_FIELDS:
+        t = _field_type(F.col("payload"), name)
         missing = missing | t.isNull() | (t == F.lit("VOID"))
-        ok = _typed_field(v, name, kind).isNotNull()
-        wrong = wrong | ~ok
-    event_time = _typed_field(v, "event_time", "string")
+        incomplete = incomplete | F.col(name).isNull()
+    event_time = F.col("event_time")
     valid_time = event_time.rlike(EVENT_TIME) & event_time.try_cast("timestamp").isNotNull()
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    # Types are looked up again only for records that lack a decoded field.
     reason = (
         F.when(F.col("line").isNull() | (F.col("line") == ""), F.lit("null_value"))
-        .when(~is_object, F.lit("not_json"))
-        .when(missing, F.lit("missing_field"))
-        .when(wrong, F.lit("bad_type"))
-        .when(~F.coalesce(valid_time, F.lit(False)), F.lit("bad_time"))
+        .when(F.col("payload").isNull(), F.lit("not_json"))
+        .when(incomplete & missing, F.lit("missing_field"))
+        .when(incomplete, F.lit("bad_type"))
+        .when(~valid_time, F.lit("bad_time"))
     )
     # Spark moves a filter on ``reason`` down to the source, with a copy of the parsing for every
     # use of a field in it. A filter on what a generator returns stays above it.
-    judged = p.withColumn("reason", reason)
-    return judged.select(*p.columns, F.stack(F.lit(1), F.col("reason")).alias("reason"))
+    judged = events.withColumn("reason", reason)
+    return judged.select(*events.columns, F.stack(F.lit(1), F.col("reason")).alias("reason"))
 
 
 def bad_records(records: DataFrame) -> DataFrame:
@@ -100,8 +98,7 @@ def bad_records(records: DataFrame) -> DataFrame:
 
 def good_events(records: DataFrame) -> DataFrame:
     """Decoded events of the records that have no reason to be quarantined."""
-    good = bad_record_reasons(records).filter(F.col("reason").isNull())
-    return _event_columns(good, ())
+    return bad_record_reasons(records).filter(F.col("reason").isNull()).select(*EVENT_COLUMNS)
 
 
 def latest_events(records: DataFrame) -> DataFrame:
@@ -121,7 +118,7 @@ def student_results(records: DataFrame) -> DataFrame:
     """
     good = bad_record_reasons(records).filter(F.col("reason").isNull())
     appended = ("timestamp", "partition", "offset")
-    events = latest_per_key(_event_columns(good, appended), ["event_id"], [F.col(c).desc() for c in appended])
+    events = latest_per_key(good.select(*appended, *EVENT_COLUMNS), ["event_id"], [F.col(c).desc() for c in appended])
     fraction = F.rpad(F.regexp_extract("event_time", r"\.(\d+)", 1), 9, "0")
     moment = F.struct(F.col("event_time").cast("timestamp"), fraction, F.col("event_id"))
     return events.groupBy("student", "course").agg(
