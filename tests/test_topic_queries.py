@@ -129,3 +129,14 @@ def test_odd_records_are_good_or_have_a_reason(spark):
     assert [row["reason"] for row in topics.bad_records(recs).orderBy("offset").collect()] == [
         "not_json", "missing_field", "missing_field", "bad_type", "bad_type", "bad_type", "missing_field", "bad_time",
         "bad_time"]
+
+
+def test_results_parse_a_record_once_and_pass_over_its_bad_versions(spark, sf001):
+    recs = spark.read.parquet(f"{sf001}/topic_records.parquet")
+    plans = [plan(recs)._jdf.queryExecution().optimizedPlan().toString() for plan in (topics.decode_events, topics.student_results)]
+    assert plans[0].count("parseJson") == plans[1].count("parseJson") > 0
+
+    # Made-up topic values: the last version of the event, with the highest offset, has no score.
+    event = '{"event_id": 1, "student": "a", "course": "C", "score": 5, "event_time": "2025-01-01T00:00:00Z"}'
+    versions = _records(spark, [event, event.replace("5,", "7,"), event.replace("5,", "null,"), None])
+    assert [tuple(row)[:6] for row in topics.student_results(versions).collect()] == [("a", "C", 1, 7, 7, 7)]
